@@ -7,7 +7,7 @@ from carelens.session import build_session
 
 
 def data_dir(scale: str) -> str:
-    """Folder of the input tables at one scale, under ``$TEST_DATA_DIR``."""
+    """Folder of the input tables at one scale (or the odd-rows copy), under ``$TEST_DATA_DIR``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
