@@ -24,7 +24,9 @@ from carelens.sources import Tables
 
 CATEGORICAL = ["country_name", "vertical", "delivery_type", "online_payment", "take_out"]
 DEFAULT_CUTOFF = dt.date(2024, 12, 1)
-PRIOR_WEIGHT = 20.0
+PRIOR_WEIGHT = 50.0
+FIT_DAYS = 61
+REG_PARAM = 0.05
 
 
 def order_features(orders: DataFrame) -> DataFrame:
@@ -62,17 +64,26 @@ def fit_rejection_model(train: DataFrame):
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["partner_reject_rate"],
                                 outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=REG_PARAM)
     return Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
 
 
-def score_orders(orders: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """Train on orders registered before ``cutoff``; score the orders from ``cutoff`` on."""
+def score_orders(orders: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, fit_days: int = FIT_DAYS) -> DataFrame:
+    """Train on orders registered before ``cutoff``; score the orders from ``cutoff`` on.
+
+    The model is fitted on the last ``fit_days`` before the cutoff, with partner
+    rates measured on the orders before that, so no training row sees its own
+    outcome in its features; held-out orders get rates from every order before
+    the cutoff.
+    """
     features = order_features(orders)
-    train = features.where(F.col("registered_date") < F.lit(cutoff))
+    fit_start = cutoff - dt.timedelta(days=fit_days)
+    before = features.where(F.col("registered_date") < F.lit(cutoff))
+    fit_rows = before.where(F.col("registered_date") >= F.lit(fit_start))
     test = features.where(F.col("registered_date") >= F.lit(cutoff))
-    history, base_rate = partner_history(train)
-    model = fit_rejection_model(with_history(train, history, base_rate))
+    fit_history, fit_rate = partner_history(before.where(F.col("registered_date") < F.lit(fit_start)))
+    model = fit_rejection_model(with_history(fit_rows, fit_history, fit_rate))
+    history, base_rate = partner_history(before)
     scored = model.transform(with_history(test, history, base_rate))
     return scored.select(
         "order_id", "registered_date", "country_name", "partner_id",

@@ -38,7 +38,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -155,20 +155,20 @@ class ReportStore:
         out = df
         if layout_cols:
             out = out.repartitionByRange(*layout_cols).sortWithinPartitions(*layout_cols)
-        # Row count and date range are observed while the rows are written,
-        # so the commit record costs no second pass over the data.
-        observation = Observation(f"publish-{run_id}")
-        stats = [F.count(F.lit(1)).alias("n")]
-        if partition_col:
-            stats += [F.min(partition_col).cast("string").alias("lo"),
-                      F.max(partition_col).cast("string").alias("hi")]
-        out = out.observe(observation, *stats)
         writer = out.write.mode("errorifexists")
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(run_path)
-        observed = observation.get
-        rows, lo, hi = int(observed.get("n", 0)), observed.get("lo"), observed.get("hi")
+        # The commit record's row count and date range come from the written
+        # files; the read touches the partition column only.
+        written = self.spark.read.schema(df.schema).parquet(run_path)
+        stats = [F.count(F.lit(1)).alias("n")]
+        if partition_col:
+            stats += [F.min(partition_col).cast("string").alias("lo"),
+                      F.max(partition_col).cast("string").alias("hi")]
+        observed = written.agg(*stats).first()
+        rows = int(observed["n"])
+        lo, hi = (observed["lo"], observed["hi"]) if partition_col else (None, None)
 
         record = {
             "run_id": run_id, "table": table, "mode": mode, "partition_col": partition_col,
