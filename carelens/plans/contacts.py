@@ -141,9 +141,9 @@ def contact_performance(spark: SparkSession, base_dir: str, window: DateWindow =
                         store: ReportStore | None = None) -> DataFrame:
     """Rebuild the contact performance table for ``window`` and return its content."""
     store = store or ReportStore.for_inputs(spark, base_dir)
-    store.publish("contact_performance", contact_performance_frame(spark, base_dir, window),
-                  partition_col="created_date")
-    return store.read("contact_performance").select(*CONTACT_PERFORMANCE_COLUMNS)
+    commit = store.publish("contact_performance", contact_performance_frame(spark, base_dir, window),
+                           partition_col="created_date")
+    return store.read_run(commit).select(*CONTACT_PERFORMANCE_COLUMNS)
 
 
 # ---------------------------------------------------------------- contact KPIs

@@ -54,9 +54,9 @@ def csat_attributes(spark: SparkSession, base_dir: str, window: DateWindow = CSA
                     store: ReportStore | None = None) -> DataFrame:
     """Rebuild the survey-attribute table, clustered by reason, and return its content."""
     store = store or ReportStore.for_inputs(spark, base_dir)
-    store.publish("csat_attributes", csat_attributes_frame(spark, base_dir, window),
-                  partition_col="created_date", sort_cols=["CCR1", "CCR2", "CCR3"])
-    return store.read("csat_attributes").select(*CSAT_ATTRIBUTES_COLUMNS)
+    commit = store.publish("csat_attributes", csat_attributes_frame(spark, base_dir, window),
+                           partition_col="created_date", sort_cols=["CCR1", "CCR2", "CCR3"])
+    return store.read_run(commit).select(*CSAT_ATTRIBUTES_COLUMNS)
 
 
 def daily_counts(responses: DataFrame, group_cols) -> DataFrame:

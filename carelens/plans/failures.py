@@ -218,8 +218,7 @@ def order_id_parse_quarantine(spark: SparkSession, base_dir: str, store=None) ->
     t = Tables(spark, base_dir)
     store = store or ReportStore.for_inputs(spark, base_dir)
     df = order_id_quarantine(t.read("order_failures"), t.read("delivery_notifications"))
-    store.publish("order_id_quarantine", df, partition_col="event_date", sort_cols=["source"])
-    return store.read("order_id_quarantine")
+    return store.read_run(store.publish("order_id_quarantine", df, partition_col="event_date", sort_cols=["source"]))
 
 
 # ---------------------------------------------------------------- fail_rate
@@ -286,8 +285,8 @@ def fail_rate(spark: SparkSession, base_dir: str, window: DateWindow = FAIL_RATE
     """Rebuild the fail-rate table for ``window`` and return its content."""
     from carelens.sources import ReportStore
     store = store or ReportStore.for_inputs(spark, base_dir)
-    store.publish("fail_rate", fail_rate_frame(spark, base_dir, window), **FAIL_RATE_LAYOUT)
-    return store.read("fail_rate").select(*FAIL_RATE_COLUMNS)
+    commit = store.publish("fail_rate", fail_rate_frame(spark, base_dir, window), **FAIL_RATE_LAYOUT)
+    return store.read_run(commit).select(*FAIL_RATE_COLUMNS)
 
 
 # ---------------------------------------------------------------- period totals
@@ -377,5 +376,5 @@ def fail_rate_periods(spark: SparkSession, base_dir: str, window: DateWindow = F
     store = store or ReportStore.for_inputs(spark, base_dir)
     df = build_fail_rate_periods(t.read("order_facts"), t.read("order_failures"),
                                  t.read("delivery_notifications"), window)
-    store.publish("fail_rate_periods", df, partition_col="order_date", sort_cols=["country_name", "status"])
-    return store.read("fail_rate_periods").select(*FAIL_RATE_PERIODS_COLUMNS)
+    commit = store.publish("fail_rate_periods", df, partition_col="order_date", sort_cols=["country_name", "status"])
+    return store.read_run(commit).select(*FAIL_RATE_PERIODS_COLUMNS)

@@ -132,11 +132,12 @@ def overall_contacts(spark: SparkSession, base_dir: str, window: DateWindow = RE
 
 
 def overall_performance_frame(spark: SparkSession, base_dir: str, window: DateWindow,
-                              store: ReportStore) -> DataFrame:
+                              store: ReportStore, session_level: DataFrame | None = None,
+                              contact_performance: DataFrame | None = None) -> DataFrame:
     """The overview over the stored session-level and contact-performance tables."""
     t = Tables(spark, base_dir)
-    sessions = store.read("session_level")
-    contacts = store.read("contact_performance")
+    sessions = session_level if session_level is not None else store.read("session_level")
+    contacts = contact_performance if contact_performance is not None else store.read("contact_performance")
     return build_overall_performance([
         build_overall_sessions(sessions, window),
         build_overall_orders(t.read("order_facts"), t.read("partners"), window),
@@ -151,9 +152,14 @@ OVERALL_LAYOUT = {"partition_col": "created_date", "sort_cols": ["country_name",
 
 def overall_performance(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW,
                         store: ReportStore | None = None) -> DataFrame:
-    """Build session-level and contact-performance, then the overview; return the overview."""
+    """Build session-level and contact-performance, then the overview; return the overview.
+
+    The overview reads the two tables as published, not the plans that built
+    them, so the stored tables are the single source of its rows.
+    """
     store = store or ReportStore.for_inputs(spark, base_dir)
-    session_plans.session_level(spark, base_dir, window, store)
-    contact_plans.contact_performance(spark, base_dir, window, store)
-    store.publish("overall_performance", overall_performance_frame(spark, base_dir, window, store), **OVERALL_LAYOUT)
-    return store.read("overall_performance").select(*[name for name, _ in OVERALL_COLUMNS])
+    sessions = session_plans.session_level(spark, base_dir, window, store)
+    contacts = contact_plans.contact_performance(spark, base_dir, window, store)
+    frame = overall_performance_frame(spark, base_dir, window, store, sessions, contacts)
+    commit = store.publish("overall_performance", frame, **OVERALL_LAYOUT)
+    return store.read_run(commit).select(*[name for name, _ in OVERALL_COLUMNS])

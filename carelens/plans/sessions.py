@@ -82,8 +82,8 @@ def session_level(spark: SparkSession, base_dir: str, window: DateWindow = REPOR
                   store: ReportStore | None = None) -> DataFrame:
     """Rebuild the session-level table for ``window`` and return its content."""
     store = store or ReportStore.for_inputs(spark, base_dir)
-    store.publish("session_level", session_level_frame(spark, base_dir, window), partition_col="created_date")
-    return store.read("session_level").select(*SESSION_LEVEL_COLUMNS)
+    commit = store.publish("session_level", session_level_frame(spark, base_dir, window), partition_col="created_date")
+    return store.read_run(commit).select(*SESSION_LEVEL_COLUMNS)
 
 
 def session_contact_funnel(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:

@@ -135,9 +135,13 @@ class ReportStore:
     # -- publish ---------------------------------------------------------
     def publish(self, table: str, df: DataFrame, partition_col: str | None = None,
                 sort_cols: Sequence[str] = (), mode: str = "replace",
-                owned: Iterable[str] | None = None, tag: str | None = None) -> Commit:
+                owned: Iterable[str] | None = None, tag: str | None = None,
+                with_stats: bool = False) -> Commit:
         """Write ``df`` as a new run of ``table`` and commit it.
 
+        With ``with_stats`` the commit records the run's row count and the
+        range of its partition column, read back from the written files.
+
         Rows are range-partitioned on the partition column and the sort
         columns, then sorted within each task, so every output file holds a
         contiguous slice of days sorted by the cluster columns: readers that
@@ -159,16 +163,17 @@ class ReportStore:
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(run_path)
-        # The commit record's row count and date range come from the written
-        # files; the read touches the partition column only.
-        written = self.spark.read.schema(df.schema).parquet(run_path)
-        stats = [F.count(F.lit(1)).alias("n")]
-        if partition_col:
-            stats += [F.min(partition_col).cast("string").alias("lo"),
-                      F.max(partition_col).cast("string").alias("hi")]
-        observed = written.agg(*stats).first()
-        rows = int(observed["n"])
-        lo, hi = (observed["lo"], observed["hi"]) if partition_col else (None, None)
+        rows, lo, hi = None, None, None
+        if with_stats:
+            written = self.spark.read.schema(df.schema).parquet(run_path)
+            stats = [F.count(F.lit(1)).alias("n")]
+            if partition_col:
+                stats += [F.min(partition_col).cast("string").alias("lo"),
+                          F.max(partition_col).cast("string").alias("hi")]
+            observed = written.agg(*stats).first()
+            rows = int(observed["n"])
+            if partition_col:
+                lo, hi = observed["lo"], observed["hi"]
 
         record = {
             "run_id": run_id, "table": table, "mode": mode, "partition_col": partition_col,
@@ -182,6 +187,15 @@ class ReportStore:
                       record["schema_json"], tuple(columns), rows, lo, hi, tag)
 
     # -- read ------------------------------------------------------------
+    def read_run(self, commit: Commit) -> DataFrame:
+        """The content of one committed run, columns in their published order.
+
+        For a ``replace`` run this is the whole table as of that commit.
+        """
+        return (self.spark.read.schema(commit.schema)
+                .parquet(f"{self.table_path(commit.table)}/runs/{commit.run_id}")
+                .select(*commit.columns))
+
     def read(self, table: str) -> DataFrame:
         """The current content of ``table``, columns in their published order."""
         commits = self.commits(table)

@@ -21,8 +21,7 @@ def duckdb_result(sql: str, base_dir: str):
     for name in SCHEMAS:
         path = os.path.join(base_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    result = con.execute(sql)
-    return result.to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(value):

@@ -20,10 +20,11 @@ def _content(df):
 def test_replace_drops_dates_outside_the_new_run(spark):
     store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.publish("t", _rows(spark, [1, 2, 3], "old"), partition_col="day")
-    commit = store.publish("t", _rows(spark, [2, 3], "new"), partition_col="day")
+    commit = store.publish("t", _rows(spark, [2, 3], "new"), partition_col="day", with_stats=True)
     assert _content(store.read("t")) == [(2, "new"), (3, "new")]
     assert (commit.rows, commit.min_value, commit.max_value) == (2, "2024-07-02", "2024-07-03")
     assert store.read("t").columns == ["day", "tag", "n"]
+    assert _content(store.read_run(commit)) == [(2, "new"), (3, "new")]
 
 
 def test_partition_runs_replace_only_what_they_own(spark):
@@ -49,6 +50,6 @@ def test_failed_publish_leaves_previous_table_readable(spark):
 
 def test_empty_result_is_an_empty_table(spark):
     store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.publish("t", _rows(spark, [1], "x").where("false"), partition_col="day")
+    store.publish("t", _rows(spark, [1], "x").where("false"), partition_col="day", with_stats=True)
     assert store.read("t").count() == 0
     assert store.latest("t").rows == 0
