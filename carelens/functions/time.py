@@ -45,6 +45,11 @@ def wallclock_epoch_second(local: Column | str) -> Column:
     return F.floor(micros / F.lit(_MICROS_PER_SECOND))
 
 
+def utc_wallclock(instant: Column | str) -> Column:
+    """The UTC wall-clock time of an instant, as a zone-less timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(instant)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
 def local_date(local: Column | str) -> Column:
     """Calendar day of a wall-clock value."""
     return F.to_date(_c(local))

@@ -1,7 +1,7 @@
 """The library's queries by name, for the tests."""
 
 from carelens import streaming
-from carelens.plans import audits, contacts, csat, failures, journeys, orders, overall, refresh, risk, sessions
+from carelens.plans import audits, blocks, contacts, csat, failures, journeys, orders, overall, refresh, risk, sessions
 
 QUERIES = {
     "session_level": sessions.session_level,
@@ -65,4 +65,43 @@ QUERIES = {
     "issue_journey_components": journeys.issue_journey_components,
     "recontact_chains": journeys.recontact_chains,
     "rejection_risk_model": risk.rejection_risk_model,
+    "scan_table": blocks.scan_table,
+    "scan_derived_table": blocks.scan_derived_table,
+    "date_window_params": blocks.date_window_params,
+    "scan_date_range": blocks.scan_date_range,
+    "scan_padded_range": blocks.scan_padded_range,
+    "sink_replace_partitioned": blocks.sink_replace_partitioned,
+    "sink_clustered": blocks.sink_clustered,
+    "project_alias": blocks.project_alias,
+    "project_star": blocks.project_star,
+    "project_struct_field": blocks.project_struct_field,
+    "project_constants": blocks.project_constants,
+    "filter_equals": blocks.filter_equals,
+    "filter_not_equals": blocks.filter_not_equals,
+    "predicate_compare": blocks.predicate_compare,
+    "predicate_in_list": blocks.predicate_in_list,
+    "predicate_null_test": blocks.predicate_null_test,
+    "join_filtered_dimension": blocks.join_filtered_dimension,
+    "join_date_bounded": blocks.join_date_bounded,
+    "join_nested_key": blocks.join_nested_key,
+    "join_string_cast_key": blocks.join_string_cast_key,
+    "join_safe_cast_key": blocks.join_safe_cast_key,
+    "group_by_array": blocks.group_by_array,
+    "sort_desc": blocks.sort_desc,
+    "fn_right": blocks.fn_right,
+    "fn_upper": blocks.fn_upper,
+    "fn_split": blocks.fn_split,
+    "fn_to_date": blocks.fn_to_date,
+    "fn_to_datetime": blocks.fn_to_datetime,
+    "fn_date_offset": blocks.fn_date_offset,
+    "fn_trunc_isoweek": blocks.fn_trunc_isoweek,
+    "fn_trunc_month": blocks.fn_trunc_month,
+    "fn_datetime_diff": blocks.fn_datetime_diff,
+    "fn_cast_string": blocks.fn_cast_string,
+    "fn_safe_cast": blocks.fn_safe_cast,
+    "reason_fill_null": blocks.reason_fill_null,
+    "reason_replace_placeholder": blocks.reason_replace_placeholder,
+    "darkstore_flag": blocks.darkstore_flag,
+    "order_related_flag": blocks.order_related_flag,
+    "live_contact_flag": blocks.live_contact_flag,
 }
