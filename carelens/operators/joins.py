@@ -25,3 +25,39 @@ def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list, how: str = "
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``left`` to a dimension, broadcasting the dimension if it is small."""
     return left.join(broadcast_if_small(dim, max_broadcast_rows), on, how)
+
+
+DEFAULT_NULL_BUCKETS = 1024
+
+
+def with_spread_key(df: DataFrame, key: str, spread_by: str, name: str,
+                    buckets: int = DEFAULT_NULL_BUCKETS) -> DataFrame:
+    """Add ``name``, a join key equal to ``key`` that spreads NULL keys over the cluster.
+
+    A NULL key never matches, but hash partitioning sends every NULL-key row
+    to one partition: with optional ids (a third of contacts and sessions have
+    no order) that one task would receive a third of the rows.  The key is the
+    pair (key is NULL, key or filler), where the filler is a hash bucket of
+    ``spread_by``: NULL-key rows land in ``buckets`` partitions and still match
+    nothing, because their first field differs from every right row's
+    (:func:`with_match_key`).  Non-NULL keys compare exactly as before.
+    Computing the key once lets several joins on it share one shuffle.
+    """
+    key_type = df.schema[key].dataType
+    filler = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast(key_type)
+    return df.withColumn(name, F.struct(F.col(key).isNull().alias("missing"),
+                                        F.coalesce(F.col(key), filler).alias("key")))
+
+
+def with_match_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """The right-hand counterpart of :func:`with_spread_key`; NULL keys, which match nothing, are dropped."""
+    return df.where(F.col(key).isNotNull()).withColumn(
+        name, F.struct(F.lit(False).alias("missing"), F.col(key).alias("key")))
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                              spread_by: str, buckets: int = DEFAULT_NULL_BUCKETS) -> DataFrame:
+    """``left LEFT JOIN right ON left_key = right_key`` with NULL left keys spread (see :func:`with_spread_key`)."""
+    lhs = with_spread_key(left, left_key, spread_by, "_join_key", buckets)
+    rhs = with_match_key(right, right_key, "_join_key_r")
+    return lhs.join(rhs, F.col("_join_key") == F.col("_join_key_r"), "left").drop("_join_key", "_join_key_r")

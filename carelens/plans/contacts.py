@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from carelens.functions import rules
 from carelens.functions.text import country_from_entity
 from carelens.functions.time import instant_epoch_second, iso_week_start, utc_date, utc_hour, wallclock_epoch_second
-from carelens.operators import distinct_flag_counts, latest_per_key, lookup_join, top_k_per_group
+from carelens.operators import (
+    distinct_flag_counts, latest_per_key, left_join_spreading_nulls, lookup_join, top_k_per_group, with_match_key,
+    with_spread_key,
+)
 from carelens.plans.failures import latest_failures_by_registered_date
 from carelens.plans.orders import order_dimension
 from carelens.sources import ReportStore, Tables
@@ -69,10 +72,21 @@ def rejected_in_chat(accionador_level2="accionador_level2", rejected_at="rejecte
     return F.coalesce(cond, F.lit(False))
 
 
-def with_latest_failure(contacts: DataFrame, failures: DataFrame, window: DateWindow) -> DataFrame:
+def with_latest_failure(contacts: DataFrame, failures: DataFrame, window: DateWindow,
+                        order_key: str | None = None) -> DataFrame:
+    """Each contact with the failure registered last for its order id text.
+
+    ``order_key`` names a key column made by ``with_spread_key`` on the
+    contact's order id; without it the join makes its own.
+    """
     f = latest_failures_by_registered_date(failures, window).select(
         F.col("order_id").alias("failure_order_id"), "rejected_at", "accionador_level2")
-    return contacts.join(f, F.col("order_id") == F.col("failure_order_id"), "left").drop("failure_order_id")
+    if order_key is None:
+        return left_join_spreading_nulls(contacts, f, "order_id", "failure_order_id", "contact_id").drop(
+            "failure_order_id")
+    f = with_match_key(f, "failure_order_id", "_failure_key")
+    return (contacts.join(f, F.col(order_key) == F.col("_failure_key"), "left")
+            .drop("failure_order_id", "_failure_key"))
 
 
 def rejected_during_contact(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:
@@ -100,8 +114,8 @@ def build_contact_performance(contacts: DataFrame, agent_metrics: DataFrame, fai
     Left joins never drop a contact; a contact with two resolution rows, or
     whose order has a repeated row, appears once per match.  The joins on the
     contact id run first and those on the order id after, so the contacts are
-    shuffled once per key.  About a third of contacts have no order: their
-    NULL key is one skewed partition that adaptive execution splits.
+    shuffled once per key.  About a third of contacts have no order; their
+    NULL keys are spread over many partitions instead of one.
     """
     c = customer_contacts(contacts, window).where(
         F.col("contact_resolution_skill") != F.lit(rules.COURIER_BUSINESS_SKILL))
@@ -110,10 +124,13 @@ def build_contact_performance(contacts: DataFrame, agent_metrics: DataFrame, fai
         "is_transf_chat_ind", "ga_ind", "sat_comment", F.col("payment_method").alias("lob"))
     df = c.join(agent, F.col("contact_id") == F.col("agent_contact_id"), "left")
     df = with_fcr_flags(df, resolutions, window)
-    df = with_latest_failure(df, failures, window)
+    # Both order joins use one key column, so the contacts are shuffled by it once.
+    df = with_spread_key(df, "order_id", "contact_id", "_order_key")
+    df = with_latest_failure(df, failures, window, order_key="_order_key")
     o = order_dimension(orders, partners, window).select(
         "order_text", "vertical", F.col("delivery_type").alias("order_delivery_type"), "isDmart")
-    df = df.join(o, F.col("order_id") == F.col("order_text"), "left")
+    o = with_match_key(o, "order_text", "_dim_key")
+    df = df.join(o, F.col("_order_key") == F.col("_dim_key"), "left")
     return df.select(
         "contact_id", "created_date",
         country_from_entity("global_entity_id").alias("country_name"),

@@ -21,7 +21,6 @@ from carelens.sources.schemas import ORDER_FAILURES
 from carelens.window import FAIL_RATE_PERIODS_WINDOW, FAIL_RATE_WINDOW, REPORT_WINDOW, DateWindow
 
 FAILURE_COLUMNS = [f.name for f in ORDER_FAILURES.fields]
-FAILURE_ATTRIBUTES = [c for c in FAILURE_COLUMNS if c not in ("order_id", "registered_date")]
 
 
 # ---------------------------------------------------------------- per-row rules

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from carelens.functions import rules
 from carelens.functions.text import country_from_entity
 from carelens.functions.time import utc_date
-from carelens.operators import distinct_flag_counts, union_padded
+from carelens.operators import distinct_flag_counts, left_join_spreading_nulls, union_padded
 from carelens.plans import contacts as contact_plans
 from carelens.plans import sessions as session_plans
 from carelens.plans.csat import customer_responses
@@ -76,10 +76,10 @@ def build_overall_csat(responses: DataFrame, contact_reasons: DataFrame, session
     ss = session_level.where(window.padded().contains("created_date")).select(
         F.col("session_id").alias("ss_session_id"), "vertical", "delivery_type",
         F.col("order_id").alias("ss_order_id"))
-    r = r.join(ss, F.col("session_id") == F.col("ss_session_id"), "left")
+    r = left_join_spreading_nulls(r, ss, "session_id", "ss_session_id", "response_id")
     o = with_partner(_utc_orders(orders, window), partners).select(
         F.col("order_id").cast("string").alias("o_text"), rules.darkstore_flag("is_darkstore").alias("isDmart"))
-    r = r.join(o, F.col("order_id") == F.col("o_text"), "left")
+    r = left_join_spreading_nulls(r, o, "order_id", "o_text", "response_id")
     df = r.select(
         "created_date", country_from_entity("global_entity_id").alias("country_name"), "vertical",
         "delivery_type", "isDmart", rules.order_related_flag("ss_order_id").alias("order_related"),

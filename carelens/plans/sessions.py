@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelens.functions import rules
 from carelens.functions.text import country_from_entity
 from carelens.functions.time import utc_date
-from carelens.operators import distinct_flag_counts, lookup_join
+from carelens.operators import distinct_flag_counts, left_join_spreading_nulls, lookup_join
 from carelens.plans.orders import order_dimension
 from carelens.sources import ReportStore, Tables
 from carelens.window import REPORT_WINDOW, DateWindow
@@ -50,6 +50,8 @@ def build_session_level(sessions: DataFrame, contact_reasons: DataFrame, details
     """Customer sessions with reason, survey trigger and order attributes.
 
     Sessions with two detail rows or a repeated order row appear once per match.
+    Sessions without an order (about a third) have their NULL keys spread over
+    the cluster in the order join.
     """
     s = with_reasons(customer_sessions(sessions, window), contact_reasons, "last_leaf_ccr")
     d = details.where(window.contains("created_date")).select(
@@ -59,7 +61,7 @@ def build_session_level(sessions: DataFrame, contact_reasons: DataFrame, details
         F.col("order_id").alias("oorder"), "order_text", "vertical",
         F.col("delivery_type").alias("order_delivery_type"),
         F.col("order_status").alias("order_order_status"), "isDmart")
-    s = s.join(o, F.col("order_id") == F.col("order_text"), "left")
+    s = left_join_spreading_nulls(s, o, "order_id", "order_text", "session_id")
     return s.select(
         "session_id", "created_date", country_from_entity("global_entity_id").alias("country_name"),
         rules.reason_fill_null("contact_reason_l1").alias("CCR1"),

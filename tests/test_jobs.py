@@ -131,8 +131,12 @@ def _union_find_components(base):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
 
-    sid = lambda v: None if v is None else "session:" + v
-    cid = lambda v: None if v is None else "contact:" + v
+    def sid(v):
+        return None if v is None else "session:" + v
+
+    def cid(v):
+        return None if v is None else "contact:" + v
+
     for s, o, c in zip(col("help_sessions", "session_id"), col("help_sessions", "order_id"),
                        col("help_sessions", "first_contact_id")):
         find(sid(s))
@@ -170,7 +174,6 @@ def test_approx_distinct_sessions_within_five_percent(spark):
     approx = sessions.approx_distinct_sessions(spark, base, window)
     s = Tables(spark, base).read("help_sessions").where(
         (F.col("stakeholder") == "Customer") & window.instant_in("created_at"))
-    exact = sessions.customer_sessions  # noqa: F841
     from carelens.functions.text import country_from_entity
     from carelens.functions.time import utc_date
     truth = s.groupBy(utc_date("created_at").alias("created_date"),

@@ -1,6 +1,5 @@
 """Reusable operators against brute-force versions on hand-made rows."""
 
-import datetime as dt
 import random
 from collections import defaultdict
 
@@ -80,3 +79,25 @@ def test_broadcast_if_small_checks_the_size(spark):
     big = spark.range(100)
     assert "broadcast" in str(broadcast_if_small(small, 50)._jdf.queryExecution().logical()).lower()
     assert "broadcast" not in str(broadcast_if_small(big, 50)._jdf.queryExecution().logical()).lower()
+
+
+def test_left_join_spreading_nulls_is_an_exact_left_join(spark):
+    from carelens.operators import left_join_spreading_nulls
+    # Made-up rows for the test: a third of the left keys are NULL, and the right side has a NULL key too.
+    left = spark.createDataFrame([(f"c{i}", None if i % 3 == 0 else str(i % 7)) for i in range(300)],
+                                 "cid string, k string")
+    right = spark.createDataFrame([("1", "a"), ("1", "b"), ("3", "c"), (None, "never"), ("0", "z")],
+                                  "rk string, v string")
+    got = left_join_spreading_nulls(left, right, "k", "rk", "cid")
+    expected = left.join(right, left.k == right.rk, "left")
+    key = lambda r: repr(tuple(r))
+    assert sorted(got.collect(), key=key) == sorted(expected.select(*got.columns).collect(), key=key)
+    assert got.columns == ["cid", "k", "rk", "v"]
+
+
+def test_spread_key_puts_null_keys_in_many_partitions(spark):
+    from carelens.operators import with_spread_key
+    df = spark.createDataFrame([(f"c{i}", None) for i in range(2000)], "cid string, k string")
+    spread = with_spread_key(df, "k", "cid", "jk", buckets=64).repartition(16, "jk")
+    sizes = spread.rdd.glom().map(len).collect()
+    assert max(sizes) < 2000 / 4 and sum(1 for s in sizes if s) >= 12
