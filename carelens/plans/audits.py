@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import rules
 from carelens.functions.keys import parse_order_id
-from carelens.operators import broadcast_if_small
+from carelens.operators import broadcast_if_small, with_match_key, with_spread_key
 from carelens.sources import Tables
 
 AUDITED_TABLES = ["order_facts", "order_failures", "delivery_notifications", "help_sessions", "session_details",
@@ -48,13 +48,14 @@ def duplicate_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _order_key_sources() -> list[tuple[str, str, str]]:
+def _order_key_sources() -> list[tuple[str, str, str, list[str]]]:
+    """Source name, table, order id column and the columns that tell its rows apart."""
     return [
-        ("order_failures.order_id", "order_failures", "order_id"),
-        ("delivery_notifications.content.order_id", "delivery_notifications", "content.order_id"),
-        ("help_sessions.order_id", "help_sessions", "order_id"),
-        ("contacts.order_id", "contacts", "order_id"),
-        ("csat_responses.order_id", "csat_responses", "order_id"),
+        ("order_failures.order_id", "order_failures", "order_id", ["registered_date", "rejected_at"]),
+        ("delivery_notifications.content.order_id", "delivery_notifications", "content.order_id", ["command_id"]),
+        ("help_sessions.order_id", "help_sessions", "order_id", ["session_id"]),
+        ("contacts.order_id", "contacts", "order_id", ["contact_id"]),
+        ("csat_responses.order_id", "csat_responses", "order_id", ["response_id"]),
     ]
 
 
@@ -62,17 +63,24 @@ def order_key_match_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How text order ids match the order facts under exact-text and parsed rules.
 
     All sources are stacked first, so each matching rule is one join against
-    the distinct order ids, whatever the number of sources.
+    the distinct order ids, whatever the number of sources.  Many rows have no
+    order id; their NULL keys are spread by a hash of the row's own columns so
+    no join task receives all of them.
     """
     t = Tables(spark, base_dir)
-    ids = [t.read(table).select(F.lit(source).alias("source"), F.col(col).alias("raw_id"))
-           for source, table, col in _order_key_sources()]
+    ids = [t.read(table).select(F.lit(source).alias("source"), F.col(col).alias("raw_id"),
+                                F.xxhash64(F.lit(source), *[F.col(c) for c in ref]).alias("row_ref"))
+           for source, table, col, ref in _order_key_sources()]
     stacked = reduce(lambda a, b: a.unionByName(b), ids).withColumn("parsed_id", parse_order_id("raw_id"))
     order_ids = t.read("order_facts").select("order_id").distinct()
-    by_text = order_ids.select(F.col("order_id").cast("string").alias("text_key"), F.lit(True).alias("text_hit"))
-    by_num = order_ids.select(F.col("order_id").alias("num_key"), F.lit(True).alias("num_hit"))
-    joined = (stacked.join(by_text, F.col("raw_id") == F.col("text_key"), "left")
-              .join(by_num, F.col("parsed_id") == F.col("num_key"), "left"))
+    by_text = with_match_key(order_ids.select(F.col("order_id").cast("string").alias("text_key"),
+                                              F.lit(True).alias("text_hit")), "text_key", "_text_key")
+    by_num = with_match_key(order_ids.select(F.col("order_id").alias("num_key"), F.lit(True).alias("num_hit")),
+                            "num_key", "_num_key")
+    keyed = (with_spread_key(stacked, "raw_id", "row_ref", "_raw_key")
+             .transform(lambda df: with_spread_key(df, "parsed_id", "row_ref", "_parsed_key")))
+    joined = (keyed.join(by_text, F.col("_raw_key") == F.col("_text_key"), "left")
+              .join(by_num, F.col("_parsed_key") == F.col("_num_key"), "left"))
     text_hit = F.coalesce("text_hit", F.lit(False))
     num_hit = F.coalesce("num_hit", F.lit(False))
     return joined.groupBy("source").agg(
