@@ -21,10 +21,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list, how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``left`` to a dimension, broadcasting the dimension if it is small."""
-    return left.join(broadcast_if_small(dim, max_broadcast_rows), on, how)
+DEFAULT_SALT_REPLICAS = 8
+
+
+def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list | str, how: str = "left",
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_by: str | None = None,
+                left_key: str | Column | None = None, dim_key: str | None = None,
+                replicas: int = DEFAULT_SALT_REPLICAS) -> DataFrame:
+    """Join ``left`` to a dimension, broadcasting the dimension if it is small.
+
+    Beyond the broadcast bound, and when ``salt_by``, ``left_key`` and
+    ``dim_key`` are given, the join is salted so that a hot key (one partner
+    holding a tenth of all orders) is spread over ``replicas`` tasks: each
+    dimension row is copied once per salt value, and each left row, salted by
+    a hash of ``salt_by``, meets exactly one copy.  Results equal the plain join.
+    """
+    n = dim.limit(max_broadcast_rows + 1).count()
+    if n <= max_broadcast_rows:
+        return left.join(F.broadcast(dim), on, how)
+    if salt_by is None or left_key is None or dim_key is None:
+        return left.join(dim, on, how)
+    lk = F.col(left_key) if isinstance(left_key, str) else left_key
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(replicas)).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
+    cond = (lk == salted_dim[dim_key]) & (salted_left["_salt"] == salted_dim["_salt"])
+    return salted_left.join(salted_dim, cond, how).drop(salted_left["_salt"]).drop(salted_dim["_salt"])
 
 
 DEFAULT_NULL_BUCKETS = 1024

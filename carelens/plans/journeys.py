@@ -70,13 +70,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
     for _ in range(max_rounds):
+        own = labels.select("node", "label", F.col("label").alias("own"))
         offers = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                  .select(F.col("b").alias("node"), "label"))
-        updated = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+                  .select(F.col("b").alias("node"), "label", F.lit(None).cast("string").alias("own")))
+        # One aggregation gives the new label and, next to it, the old one, so
+        # the convergence test needs no second join.
+        updated = (own.unionByName(offers).groupBy("node")
+                   .agg(F.min("label").alias("label"), F.max("own").alias("own"))
                    .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
+        changed = updated.where(F.col("label") < F.col("own")).limit(1).count()
+        labels = updated.select("node", "label")
         if changed == 0:
             break
     return labels

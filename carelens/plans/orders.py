@@ -21,11 +21,12 @@ def with_partner(orders: DataFrame, partners: DataFrame, cols=("partner_id", "is
     """Left-join orders to their partner on ``restaurant.id``.
 
     Partners grow with the business, so the dimension is broadcast only after
-    a size check; a hot partner then costs nothing, and beyond the bound the
-    shuffled join relies on adaptive skew splitting.
+    a size check; beyond the bound the join is salted by order id, so the hot
+    dark-store partner is spread over several tasks.
     """
     dim = partners.select(*cols)
-    return lookup_join(orders, dim, F.col("restaurant.id") == dim["partner_id"], "left")
+    return lookup_join(orders, dim, F.col("restaurant.id") == dim["partner_id"], "left",
+                       salt_by="order_id", left_key=F.col("restaurant.id"), dim_key="partner_id")
 
 
 def order_dimension(orders: DataFrame, partners: DataFrame, window: DateWindow) -> DataFrame:

@@ -101,3 +101,16 @@ def test_spread_key_puts_null_keys_in_many_partitions(spark):
     spread = with_spread_key(df, "k", "cid", "jk", buckets=64).repartition(16, "jk")
     sizes = spread.rdd.glom().map(len).collect()
     assert max(sizes) < 2000 / 4 and sum(1 for s in sizes if s) >= 12
+
+
+def test_lookup_join_salts_beyond_the_broadcast_bound(spark):
+    from carelens.operators import lookup_join
+    # Made-up rows for the test: partner 1 is hot, partner 9 is unknown to the dimension.
+    orders = spark.createDataFrame([(i, 1 if i % 2 else (i % 5) or 9) for i in range(400)], "order_id long, pid long")
+    dim = spark.createDataFrame([(p, p % 2 == 0) for p in range(1, 6)], "partner_id long, flag boolean")
+    plain = orders.join(dim, orders.pid == dim.partner_id, "left")
+    salted = lookup_join(orders, dim, orders.pid == dim.partner_id, "left", max_broadcast_rows=2,
+                         salt_by="order_id", left_key="pid", dim_key="partner_id", replicas=4)
+    key = lambda r: repr(tuple(r))
+    assert salted.columns == plain.columns
+    assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
