@@ -320,3 +320,21 @@ def reason_retyping(spark: SparkSession, base_dir: str, window: DateWindow = REP
     return df.select("contact_id", "session_id", "page_id", "hc_ccr3",
                      F.col("contact_reason_l3").alias("contact_ccr3"),
                      F.when(differs, 1).otherwise(0).cast("long").alias("retyped"))
+
+
+def reason_pair_weekly(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:
+    """Per ISO week and country, contacts by (help-center level-3 reason, agent-typed level-3 reason).
+
+    Built on :func:`reason_retyping`: a contact without a matching help-center
+    step has no help-center reason and forms the NULL pair member.  ``retyped``
+    counts the contacts of the pair whose two reasons differ.
+    """
+    t = Tables(spark, base_dir)
+    contacts_df = t.read("contacts").select("contact_id", "created_date", "global_entity_id")
+    pairs = reason_retyping(spark, base_dir, window).join(contacts_df, "contact_id")
+    df = pairs.select(iso_week_start("created_date").alias("week"),
+                      country_from_entity("global_entity_id").alias("country_name"),
+                      "hc_ccr3", "contact_ccr3", "contact_id", "retyped")
+    counted = distinct_flag_counts(df, ["week", "country_name", "hc_ccr3", "contact_ccr3"], "contact_id",
+                                   {"retyped": F.col("retyped") == 1}, distinct_name="contacts")
+    return counted.select("week", "country_name", "hc_ccr3", "contact_ccr3", "contacts", "retyped")

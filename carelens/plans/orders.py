@@ -148,3 +148,21 @@ def top_failing_partners(spark: SparkSession, base_dir: str, window: DateWindow
     return (lookup_join(ranked, names, "partner_id", "left")
             .select("week", "country_name", "rank", "partner_id", "partner_name",
                     "orders", "rejected", "fail_rate"))
+
+
+def partner_fail_rate_daily(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:
+    """Fail rate per partner and local day, with the partner's dark-store flag.
+
+    Orders are aggregated per (day, country, partner) first; the partner
+    attributes are looked up on that much smaller result.
+    """
+    t = Tables(spark, base_dir)
+    o = local_orders(t.read("order_facts"), window).where(F.col("restaurant.id").isNotNull())
+    df = o.select(local_date("registered_at").alias("order_date"),
+                  F.col("country.country_code").alias("country_name"),
+                  F.col("restaurant.id").alias("partner_id"), "order_id", "order_status")
+    per_partner = _fail_rate(df, ["order_date", "country_name", "partner_id"])
+    flags = t.read("partners").select("partner_id", "is_darkstore")
+    return (lookup_join(per_partner, flags, "partner_id", "left")
+            .select("order_date", "country_name", "partner_id", rules.darkstore_flag("is_darkstore").alias("isDmart"),
+                    "orders", "rejected", "fail_rate"))

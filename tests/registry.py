@@ -48,6 +48,8 @@ QUERIES = {
     "contacts_per_order": contacts.contacts_per_order,
     "navigation_contacts_unnest": contacts.navigation_contacts_unnest,
     "reason_retyping": contacts.reason_retyping,
+    "reason_pair_weekly": contacts.reason_pair_weekly,
+    "partner_fail_rate_daily": orders.partner_fail_rate_daily,
     "session_contact_funnel": sessions.session_contact_funnel,
     "approx_distinct_sessions": sessions.approx_distinct_sessions,
     "csat_daily_counts": csat.csat_daily_counts,
