@@ -39,8 +39,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` points at shared storage; it is read
     from the session and used as is, so stream checkpoints and report tables
-    survive restarts and lost executors.  Only when it is unset (local runs and
-    tests) a fresh private folder is created and registered.
+    survive restarts and lost executors.  Only a local session (tests and
+    single-machine runs) may leave it unset: then a fresh private folder is
+    created and registered.  A cluster session without it is an error, since a
+    machine-local folder is not visible to the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -50,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     fresh = tempfile.mkdtemp(prefix="carelens-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", fresh)
     spark.sparkContext.setCheckpointDir(fresh)
