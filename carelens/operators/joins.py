@@ -1,24 +1,44 @@
 """Lookup joins against dimension tables.
 
 A dimension is broadcast only after its size has been checked: the check counts
-at most ``max_rows + 1`` rows, so it stops early on a large table.  Beyond the
-bound the join stays a shuffled join, which adaptive execution may still turn
-into a broadcast when the runtime size allows it, and whose skewed partitions
-(a hot partner, or the NULL key of optional ids) it splits.
+at most ``max_rows + 1`` rows, so it stops early on a large table, and its
+result is remembered for a few minutes per session and plan, so a job that
+looks the same dimension up several times counts it once.  Beyond the bound
+the join is salted or stays shuffled; adaptive execution may still turn it
+into a broadcast when the runtime size allows it.
 """
 
 from __future__ import annotations
 
+import threading
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+SIZE_CHECK_TTL_SECONDS = 600.0
+_size_checks: dict[tuple, tuple[float, int]] = {}
+_size_lock = threading.Lock()
+
+
+def bounded_row_count(df: DataFrame, max_rows: int) -> int:
+    """``min(rows of df, max_rows + 1)``, remembered per session and plan for a few minutes."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    now = time.monotonic()
+    with _size_lock:
+        hit = _size_checks.get(key)
+    if hit is not None and now - hit[0] < SIZE_CHECK_TTL_SECONDS:
+        return hit[1]
+    n = df.limit(max_rows + 1).count()
+    with _size_lock:
+        _size_checks[key] = (now, n)
+    return n
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_row_count(df, max_rows) <= max_rows else df
 
 
 DEFAULT_SALT_REPLICAS = 8
@@ -36,8 +56,7 @@ def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list | str, how: s
     dimension row is copied once per salt value, and each left row, salted by
     a hash of ``salt_by``, meets exactly one copy.  Results equal the plain join.
     """
-    n = dim.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
+    if bounded_row_count(dim, max_broadcast_rows) <= max_broadcast_rows:
         return left.join(F.broadcast(dim), on, how)
     if salt_by is None or left_key is None or dim_key is None:
         return left.join(dim, on, how)

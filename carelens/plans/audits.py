@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import rules
 from carelens.functions.keys import parse_order_id
-from carelens.operators import broadcast_if_small, with_match_key, with_spread_key
+from carelens.operators import lookup_join, with_match_key, with_spread_key
 from carelens.sources import Tables
 
 AUDITED_TABLES = ["order_facts", "order_failures", "delivery_notifications", "help_sessions", "session_details",
@@ -100,7 +100,7 @@ def reason_code_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                                              F.col("last_leaf_ccr").alias("code")).unionByName(
         t.read("csat_responses").select(F.lit("csat_responses").alias("source"), "created_date",
                                         F.col("global_ccr_code").alias("code")))
-    joined = stacked.join(broadcast_if_small(codes), F.col("code") == F.col("known_code"), "left")
+    joined = lookup_join(stacked, codes, F.col("code") == F.col("known_code"), "left")
     return joined.groupBy("source", "created_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("code").isNull(), 1)).alias("null_code"),

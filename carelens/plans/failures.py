@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelens.functions import rules
 from carelens.functions.keys import parse_order_id
 from carelens.functions.time import iso_week_start, local_date, month_start, utc_date
-from carelens.operators import broadcast_if_small, earliest_per_key, latest_per_key
+from carelens.operators import earliest_per_key, latest_per_key
 from carelens.plans.orders import local_orders
 from carelens.sources import ReportStore, Tables
 from carelens.sources.schemas import ORDER_FAILURES
@@ -358,8 +358,10 @@ def build_fail_rate_periods(orders: DataFrame, failures: DataFrame, notification
              .agg(F.count_distinct("order_id").alias("total_orders"),
                   *[F.count(F.when(F.col(f"_{name}"), F.col("order_id"))).alias(name) for name in conds]))
     totals = build_period_order_totals(orders, window)
-    # One row per (day, country) and name variant: a small table, broadcast after a size check.
-    joined_totals = facts.join(broadcast_if_small(totals), ["order_date", "country_name"], "inner")
+    # One row per (day, country) and name variant.  Its exact size is known once
+    # its aggregation has run, so adaptive execution broadcasts it then; a size
+    # check here would run that aggregation twice.
+    joined_totals = facts.join(totals, ["order_date", "country_name"], "inner")
     ratios = [F.try_divide(F.col("fail_order"), F.col(den)).alias(name) for name, den in FAIL_RATIOS.items()]
     return (joined_totals.where(window.contains("order_date"))
             .select(*FAIL_RATE_PERIODS_DIMENSIONS, "total_orders", *FAILURE_COUNTERS,
