@@ -5,6 +5,12 @@ progress and operator state in a checkpoint under the cluster's shared
 checkpoint folder, and publishes its result to the report store.  A restart
 resumes from the checkpoint; a micro-batch that is replayed after a failure is
 recognised by its batch id and not applied twice.
+
+The de-duplication state (response, session and command ids already seen)
+keeps every id, so counts stay exact however late a redelivery arrives; at
+scale run these jobs with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps that state on
+the executors' local disks and in the checkpoint.
 """
 
 from carelens.streaming.jobs import (
