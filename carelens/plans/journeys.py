@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions import rules
+from carelens.operators.components import connected_components
 from carelens.session import checkpoint_dir
 from carelens.sources import Tables
 from carelens.window import REPORT_WINDOW, DateWindow
@@ -55,42 +56,12 @@ def journey_nodes(t: Tables, edges: DataFrame) -> DataFrame:
     return own.unionByName(named).where(F.col("node").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes.  A round is two joins
-    and one aggregation that combines on the map side, so a hub with millions
-    of edges is pre-reduced per task; adaptive execution splits its skewed
-    join partitions.  The labels of every round are checkpointed to the shared
-    checkpoint folder, so the lineage stays one round long and a lost
-    executor costs one round at most.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        own = labels.select("node", "label", F.col("label").alias("own"))
-        offers = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                  .select(F.col("b").alias("node"), "label", F.lit(None).cast("string").alias("own")))
-        # One aggregation gives the new label and, next to it, the old one, so
-        # the convergence test needs no second join.
-        updated = (own.unionByName(offers).groupBy("node")
-                   .agg(F.min("label").alias("label"), F.max("own").alias("own"))
-                   .checkpoint())
-        changed = updated.where(F.col("label") < F.col("own")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def issue_journey_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per session, contact or order node with its journey and the journey's size."""
+    checkpoint_dir(spark)
     t = Tables(spark, base_dir)
     edges = journey_edges(t).checkpoint()
-    nodes = journey_nodes(t, edges)
-    labels = connected_components(nodes, edges).checkpoint()
+    labels = connected_components(journey_nodes(t, edges), edges)
     sizes = labels.groupBy(F.col("label").alias("journey_id")).agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, labels["label"] == sizes["journey_id"])
             .select(F.col("node").alias("node_key"),
