@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import bpe, line_dedup, mixing, quality, secret_scan, simhash, sketch, token_counts, toxicity
+from carelens.llm import attention_lm, bpe, line_dedup, mixing, quality, secret_scan, simhash, sketch, token_counts, toxicity
 from carelens.llm.text import read_documents
 
 
@@ -62,6 +62,11 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
                         secret_scan.joined("spans").alias("spans"))
 
 
+def attention_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log10 probability under the attention model and a word-frequency baseline."""
+    return attention_lm.score(read_documents(spark, base_dir))
+
+
 def document_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's sketch, compared with an edited copy and with the next document."""
     return sketch.neighbour_likeness(read_documents(spark, base_dir))
