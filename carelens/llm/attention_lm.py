@@ -1,15 +1,16 @@
 """Language-model scores: a small causal self-attention model over subword ids.
 
-Texts count in lower case as words in a row, followed by an end.  Words are cut
-into pieces of up to three bytes; the most frequent pieces have ids.  The model
-predicts the class of the next piece (its first byte, and whether it begins a
-word) by attention over the pieces before it; how likely a piece is within its
+Texts count in lower case as words in a row, followed by an end.  The most
+frequent words are one subword each; all others are cut into pieces of up to
+three bytes, of which the most frequent have ids.  The model predicts the class
+of the next subword (a very frequent word, or a kind of subword and its first
+byte) by attention over those before it; how likely a subword is within its
 class follows from the corpus counts.  All factors are normalised, so their
 product is the probability of the text.
 
 A text is scored in overlapping windows.  Each scores its second half, with at
-least half a window of context, so every piece is scored once.  Beside the model
-stands a word-frequency baseline with add-one smoothing.
+least half a window of context, so every subword is scored once.  Beside the
+model stands a word-frequency baseline with add-one smoothing.
 """
 
 from __future__ import annotations
@@ -21,18 +22,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.session import checkpoint_dir
 
-WINDOW, STEP, WIDTH, CLASSES = 32, 16, 16, 64
-# Pieces with an id, and those among them with an embedding of their own.
-PIECES, EMBEDDED = 1 << 16, 1 << 10
+WINDOW, STEP, WIDTH, CLASSES = 32, 16, 16, 128
+# Pieces with an id, and subwords with a class or an embedding of their own.
+PIECES, OWN_CLASS, EMBEDDED = 50_000, 60, 1 << 10
 # Words whose counts go to every worker; the counts of all others are joined.
 COMMON_WORDS, COMMON_BYTES = 400_000, 64
 # One in so many training documents is read to train the model.
 TRAIN_ONE_IN = 32
+# A task with fewer windows than this repeats them, up to four times a round.
+SEEN_PER_ROUND = 30_000
 END = b""
 
 
@@ -40,8 +44,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def pieces_of(words: list[bytes]) -> np.ndarray:
-    """Piece codes of words in a row and an end: three bytes, and bit 24 for a word's first piece."""
+def pieces_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Piece codes of non-empty words in a row, and each word's number of pieces.
+
+    A code has the piece's bytes, and bit 24 for the first piece of a word.
+    """
     size = np.fromiter(map(len, words), np.int64, len(words))
     data = np.frombuffer(b"".join(words) + b"\0\0\0", np.uint8).astype(np.int32)
     count = (size + 2) // 3
@@ -49,32 +56,54 @@ def pieces_of(words: list[bytes]) -> np.ndarray:
     nth = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
     at, left = (np.cumsum(size) - size)[word] + 3 * nth, size[word] - 3 * nth
     code = data[at] | np.where(left > 1, data[at + 1] << 8, 0) | np.where(left > 2, data[at + 2] << 16, 0)
-    return np.append(code | (nth == 0).astype(np.int32) << 24, np.int32(1 << 24))
+    return code | (nth == 0).astype(np.int32) << 24, count
 
 
-class Pieces:
-    """Ids, classes and probabilities within their class of the frequent pieces."""
+class Subwords:
+    """Ids, classes and in-class probabilities of frequent words and pieces.
+
+    ``words`` are the common words by falling count.  Those seen twice or more have
+    ids 0, 1, ...; words seen once teach the model how unseen ones are spelled.
+    The id after the words stands for all pieces without one, seen ``others`` times.
+    """
 
-    def __init__(self, code: np.ndarray, count: np.ndarray):
-        order = np.lexsort((code, -count))[:PIECES - 1]
-        code, rest = code[order], float(count.sum() - count[order].sum())
-        count = count[order].astype(float)
-        kind = code >> 24 << 8 | code & 0xFF
+    def __init__(self, words: list[bytes], counts: np.ndarray, code: np.ndarray, code_count: np.ndarray,
+                 others: int = 0):
+        self.place = {w: i for i, w in enumerate(words)}
+        self.rare = n = int(np.count_nonzero(counts > 1))
+        share = np.concatenate([counts[:n], [others + 1], code_count]).astype(float)
+        first = np.array([w[0] if w else 0 for w in words[:n]], np.int64)
+        kind = np.concatenate([np.where(np.arange(n) < OWN_CLASS, (1 << 20) + np.arange(n), first), [1 << 10],
+                               2 << 10 | code >> 24 << 8 | code & 0xFF]).astype(np.int64)
         kinds, at = np.unique(kind, return_inverse=True)
-        mass = np.bincount(at, count, len(kinds))
-        place = np.full(len(kinds), CLASSES - 1)
-        top = np.argsort(-mass, kind="stable")[:CLASSES - 1]
-        place[top] = np.arange(len(top))
-        # Id 0 stands for all pieces without one; they are in the last class and spelled out.
-        self.group = np.append(CLASSES - 1, place[at])
-        share = np.append(rest + 1, count)
+        group = np.full(len(kinds), CLASSES - 1)
+        top = np.argsort(-np.bincount(at, share), kind="stable")[:CLASSES - 1]
+        group[top] = np.arange(len(top))
+        self.group = group[at]
         self.frequency = np.bincount(self.group, share, CLASSES) + 1
         self.within = np.log10(share / np.bincount(self.group, share, CLASSES)[self.group]).astype(np.float32)
-        self.ids = np.zeros(1 << 25, np.uint16)
-        self.ids[code] = np.arange(1, len(code) + 1)
-        # Frequent pieces have their own input embedding, the others that of their class.
-        self.input = np.where(np.arange(len(share)) <= EMBEDDED, np.arange(len(share)), EMBEDDED + 1 + self.group)
-        self.start = EMBEDDED + 1 + CLASSES
+        self.ids = np.full(1 << 25, n, np.int32)
+        self.ids[code] = n + 1 + np.arange(len(code))
+        # Frequent subwords have their own input embedding, the others that of their class.
+        self.input = EMBEDDED + self.group
+        own = np.argsort(-share, kind="stable")[:EMBEDDED]
+        self.input[own] = np.arange(len(own))
+        self.start = EMBEDDED + CLASSES
+
+    def encode(self, words: list[bytes], found: np.ndarray) -> np.ndarray:
+        """Subword ids of a text; ``found`` has each word's place among the common ones, or -1."""
+        whole = (found >= 0) & (found < self.rare)
+        if whole.all():
+            return found
+        code, count = pieces_of([words[i] for i in np.flatnonzero(~whole)])
+        size = np.ones(len(words), np.int64)
+        size[~whole] = count
+        out = np.repeat(np.where(whole, found, -1), size)
+        out[out < 0] = self.ids[code]
+        return out
+
+    def places(self, words: list[bytes]) -> np.ndarray:
+        return np.array([self.place.get(w, -1) for w in words])
 
     def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Input windows of a text, and its piece ids by window, -1 after the end."""
@@ -102,7 +131,7 @@ class Attention:
         def draw(*shape: int, scale: float) -> np.ndarray:
             return rng.normal(0, scale, shape).astype(np.float32)
 
-        return cls(draw(EMBEDDED + 2 + CLASSES, WIDTH, scale=0.5), draw(WIDTH, WIDTH, scale=0.1),
+        return cls(draw(EMBEDDED + 1 + CLASSES, WIDTH, scale=0.5), draw(WIDTH, WIDTH, scale=0.1),
                    np.zeros(WINDOW, np.float32), draw(2 * WIDTH, CLASSES, scale=0.1),
                    np.log(frequency / frequency.sum()).astype(np.float32))
 
@@ -175,20 +204,19 @@ class Attention:
                 p -= (rate / (1 - 0.9 ** step)) * m / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
         return model
 
-    def scores(self, pieces: Pieces, texts: list[np.ndarray], chunk: int = 2048) -> np.ndarray:
-        """log10 probability of each text, given by its piece codes."""
-        ids = [pieces.ids[codes].astype(np.int64) for codes in texts]
-        made = [pieces.windows(i) for i in ids]
+    def scores(self, subwords: Subwords, texts: list[np.ndarray], chunk: int = 2048) -> np.ndarray:
+        """log10 probability of each text, given by its subword ids."""
+        made = [subwords.windows(ids) for ids in texts]
         inputs, target = (np.concatenate([m[i] for m in made]) for i in (0, 1))
         each = np.zeros(len(inputs))
         for start in range(0, len(inputs), chunk):
             probability = self.forward(inputs[start:start + chunk])[0]
-            piece = target[start:start + chunk].reshape(-1)
-            value = np.log10(np.maximum(probability[np.arange(len(piece)), pieces.group[piece]], 1e-30)) + pieces.within[piece]
-            each[start:start + chunk] = np.where(piece >= 0, value, 0).reshape(-1, STEP).sum(axis=1)
-        total = np.add.reduceat(each, np.cumsum([0] + [len(m[0]) for m in made[:-1]]))
-        spelled = np.array([np.count_nonzero(i == 0) for i in ids]) * 3 * np.log10(256)
-        return total - spelled
+            ids = target[start:start + chunk].reshape(-1)
+            value = np.log10(np.maximum(probability[np.arange(len(ids)), subwords.group[ids]], 1e-30)) + subwords.within[ids]
+            # A piece without an id is spelled out, each byte being as likely as any.
+            value -= (ids == subwords.rare) * (3 * np.log10(256))
+            each[start:start + chunk] = np.where(ids >= 0, value, 0).reshape(-1, STEP).sum(axis=1)
+        return np.add.reduceat(each, np.cumsum([0] + [len(m[0]) for m in made[:-1]]))
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -217,23 +245,32 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def piece_counts(counts: DataFrame) -> Pieces:
-    """The frequent pieces; only as many as have ids reach the driver."""
+def subwords(counts: DataFrame) -> tuple[Subwords, np.ndarray]:
+    """The subwords for a table of word counts, and the counts of the common words.
+
+    Only as many words and pieces as have a place reach the driver.
+    """
+    common = (counts.where(F.length("word") <= COMMON_BYTES).orderBy(F.desc("count"), "word")
+              .limit(COMMON_WORDS).toPandas())
+    words, n_words = [bytes(w) for w in common["word"]], common["count"].to_numpy(np.int64)
+    whole = counts.sparkSession.sparkContext.broadcast(frozenset(words[:np.count_nonzero(n_words > 1)]))
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, n = batch["word"].tolist(), batch["count"].to_numpy()
-            size = np.fromiter(map(len, words), np.int64, len(words))
-            codes = pieces_of(words)[:-1]
-            yield pd.DataFrame({"code": codes, "n": np.repeat(n, (size + 2) // 3)}).groupby("code", as_index=False).sum()
-
-    ends = counts.where(F.length("word") == 0).select(F.lit(1 << 24).alias("code"), F.col("count").alias("n"))
-    codes = counts.where(F.length("word") > 0).mapInPandas(cut, "code int, n long").unionByName(ends)
-    sums = codes.groupBy("code").agg(F.sum("n").alias("n"))
+            spelled = [(w, n) for w, n in zip(batch["word"], batch["count"]) if w and w not in whole.value]
+            if spelled:
+                code, size = pieces_of([w for w, _ in spelled])
+                n = np.repeat([n for _, n in spelled], size)
+                yield pd.DataFrame({"code": code, "n": n}).groupby("code", as_index=False).sum()
+
+    sums = counts.mapInPandas(cut, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    total = sums.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     top = sums.orderBy(F.desc("n"), "code").limit(PIECES).toPandas()
-    return Pieces(top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64))
+    code, n = top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    return Subwords(words, n_words, code, n, int(total - n.sum())), n_words
 
 
-def train(docs: DataFrame, pieces: Pieces, rounds: int = 3) -> Attention:
+def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Attention:
     """Train on one in ``TRAIN_ONE_IN`` documents, so the training set grows with the corpus.
 
     In each round every task starts from the same model and makes one pass over
@@ -241,29 +278,29 @@ def train(docs: DataFrame, pieces: Pieces, rounds: int = 3) -> Attention:
     is taken number by number in Spark.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(pieces)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text in batch["text"]:
-                known = shared.value
-                inputs, ids = known.windows(known.ids[pieces_of(words_of(text))].astype(np.int64))
-                target = np.where(ids >= 0, known.group[ids], -1)
+                subwords, words = known.value, [*words_of(text), END]
+                inputs, ids = subwords.windows(subwords.encode(words, subwords.places(words)))
+                target = np.where(ids >= 0, subwords.group[ids], -1)
                 yield pd.DataFrame({"inputs": list(inputs.astype(np.int32)), "target": list(target.astype(np.int32))})
 
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(TRAIN_ONE_IN)) == 0).select("text")
     windows = _saved(chosen.mapInPandas(cut, "inputs array<int>, target array<int>"))
     n = windows.count()
     shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // 4000))
-    model = Attention.new(pieces.frequency)
+    model = Attention.new(known.value.frequency)
     for i in range(rounds if n else 0):
         current = model
 
         def fitted(batches: Iterator[pd.DataFrame], rate: float = 0.01 / (1 + i)) -> Iterator[pd.DataFrame]:
-            own = current
+            own, passes = current, min(4, -(-SEEN_PER_ROUND * shards // n))
             for batch in batches:
                 if len(batch):
-                    own = own.trained(np.stack(batch["inputs"]), np.stack(batch["target"]), rate)
+                    inputs, target = (np.tile(np.stack(batch[c]), (passes, 1)) for c in ("inputs", "target"))
+                    own = own.trained(inputs, target, rate)
             flat = np.concatenate([p.reshape(-1) for p in own.parts()])
             yield pd.DataFrame({"place": np.arange(len(flat)), "value": flat.astype(float)})
 
@@ -290,34 +327,32 @@ def score(docs: DataFrame) -> DataFrame:
     seen = docs.where(~F.col("held_out"))
     counts = _saved(word_counts(seen))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    pieces = piece_counts(counts)
-    model = train(seen, pieces)
-    common = (counts.where(F.length("word") <= COMMON_BYTES).orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toPandas())
-    shared = spark.sparkContext.broadcast((
-        {bytes(w): i for i, w in enumerate(common["word"])}, np.log10(common["count"].to_numpy(float) + 1), pieces, model))
+    vocabulary, common = subwords(counts)
+    known = spark.sparkContext.broadcast(vocabulary)
+    model = train(seen, known)
+    gain = np.log10(common + 1.0)
     unit = float(np.log10(total + distinct + 1))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, gain, pieces, model = shared.value
+        vocabulary = known.value
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start:start + 256]
                 rows, rare, texts = [], [], []
                 for i, text in enumerate(part["text"]):
-                    words = words_of(text)
-                    texts.append(pieces_of(words))
-                    words.append(END)
-                    found = [places.get(w, -1) for w in words]
-                    at = np.array(found)
-                    known = at[at >= 0]
-                    rows.append((len(words), len(known), float(gain[known].sum()) - len(words) * unit))
-                    if len(known) < len(words):
-                        rare += [(i, w, n) for w, n in Counter(w for w, j in zip(words, found) if j < 0).items()]
+                    words = [*words_of(text), END]
+                    found = vocabulary.places(words)
+                    texts.append(vocabulary.encode(words, found))
+                    here = found[found >= 0]
+                    rows.append((len(words), len(here), float(gain[here].sum()) - len(words) * unit))
+                    if len(here) < len(words):
+                        others = Counter(words[j] for j in np.flatnonzero(found < 0))
+                        rare += [(i, w, n) for w, n in others.items()]
                 keys = part[["doc_id", "digest", "held_out"]].reset_index(drop=True)
                 whole = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
                 # No word has a blank, so these rows match none, and spread out.
                 whole["word"] = [b" %d" % d for d in keys["digest"]]
-                yield pd.concat([keys, whole, pd.DataFrame({"score": model.scores(pieces, texts), "n": 1})], axis=1)
+                yield pd.concat([keys, whole, pd.DataFrame({"score": model.scores(vocabulary, texts), "n": 1})], axis=1)
                 if rare:
                     i, word, n = zip(*rare)
                     yield keys.iloc[list(i)].reset_index(drop=True).assign(

@@ -48,12 +48,16 @@ def test_gradient_matches_differences():
             assert grad[at] == pytest.approx((up - down) / 0.02, abs=2e-3)
 
 
-def test_every_piece_is_scored_once_and_later_ones_do_not_matter():
-    pieces = lm.Pieces(np.unique(lm.pieces_of([b"the", b"string", b"of", b"words"])), np.arange(1, 8)[::-1])
-    model = lm.Attention.new(pieces.frequency)
-    codes = lm.pieces_of([b"the", b"string", b"of", b"words"] * 20)
-    whole = model.scores(pieces, [codes])[0]
-    steps = [model.scores(pieces, [codes[:i]])[0] for i in range(1, len(codes) + 1)]
+def test_every_subword_is_scored_once_and_later_ones_do_not_matter():
+    words = [b"the", b"string", b"of", b"words", b"\xc3\xa9t\xc3\xa9"]
+    code, _ = lm.pieces_of(words[3:])
+    known = lm.Subwords([b"the", b"", b"string", b"of"], np.array([9, 5, 3, 2]), np.unique(code)[1:], np.ones(3, int), 1)
+    model = lm.Attention.new(known.frequency)
+    text = words * 15 + [b""]
+    ids = known.encode(text, known.places(text))
+    whole = model.scores(known, [ids])[0]
+    steps = [model.scores(known, [ids[:i]])[0] for i in range(1, len(ids) + 1)]
+    assert len(ids) == 15 * (3 + 2 + 2) + 1 and known.rare in ids
     assert steps[-1] == pytest.approx(whole) and all(b < a for a, b in zip(steps, steps[1:]))
 
 
