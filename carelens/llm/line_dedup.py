@@ -27,6 +27,7 @@ from carelens.llm.text import packed, word_count
 from carelens.session import checkpoint_dir
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
+GAP = 1 << 32
 
 
 def _ranked(keys: DataFrame, *by: str) -> DataFrame:
@@ -107,25 +108,21 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
 
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for doc_id, digest, line, words, rank, level in zip(
-                    batch["doc_id"], batch["digest"], *(batch[c] for c in fields)):
-                order = np.lexsort((line, level))
-                line, words, rank, level = line[order], words[order], rank[order], level[order]
-                n = int(np.searchsorted(level, 1))
-                ranks = np.full((depth, n), -1, np.int64)
-                ranks[level, np.searchsorted(line[:n], line)] = rank
-                first, last = shortest_runs(line[:n], words[:n], min_words)
-                k = np.frexp(last - first + 1)[1] - 1
-                start, end = ranks[k, first], ranks[k, last + 1 - (1 << k)]
-                found = (start >= 0) & (end >= 0)
-                if found.any():
-                    parts.append(pd.DataFrame({
-                        "doc_id": None if pd.isna(doc_id) else int(doc_id), "digest": digest,
-                        "first": line[first[found]], "last": line[last[found]],
-                        "start": start[found], "end": end[found]}).astype({"doc_id": "Int64"}))
-            if parts:
-                yield pd.concat(parts)
+            line, words, rank, level = (np.concatenate(batch[c].to_numpy()).astype(np.int64) for c in fields)
+            # Documents follow each other with wide gaps, which no run reaches over.
+            place = np.repeat(np.arange(len(batch)), batch["line"].map(len)) * GAP + line
+            order = np.lexsort((place, level))
+            place, words, rank, level = place[order], words[order], rank[order], level[order]
+            n = int(np.searchsorted(level, 1))
+            ranks = np.full((depth, n), -1, np.int64)
+            ranks[level, np.searchsorted(place[:n], place)] = rank
+            first, last = shortest_runs(place[:n], words[:n], min_words)
+            k = np.frexp(last - first + 1)[1] - 1
+            start, end = ranks[k, first], ranks[k, last + 1 - (1 << k)]
+            found = (start >= 0) & (end >= 0)
+            first, last = place[first[found]], place[last[found]]
+            own = batch[["doc_id", "digest"]].astype({"doc_id": "Int64"}).iloc[first // GAP].reset_index(drop=True)
+            yield own.assign(first=first % GAP, last=last % GAP, start=start[found], end=end[found])
 
     runs = texts.select("own.*", *fields).mapInPandas(
         named, "doc_id long, digest long, first int, last int, start long, end long")
