@@ -41,7 +41,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -500, 500)))
 
 
-def fit_ordinal(rows: list[Counter], grades: np.ndarray, l2: float = 1e-3, steps: int = 600,
+def fit_ordinal(rows: list[Counter], grades: np.ndarray, l2: float = 1e-5, steps: int = 600,
                 rate: float = 0.05) -> OrdinalModel:
     """Fit by Adam on the mean log-likelihood; ``rows`` hold the feature counts per document."""
     names = sorted({w for row in rows for w in row})
@@ -78,7 +78,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, feat
     """Fit on about ``sample_rows`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Toxic documents are graded
-    1 or 2 by how dense the telling words are in them: above or below the median.
+    2 if they have more telling words than the median toxic document, else 1.
     Without labels of both kinds there is nothing to learn and the result is None.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
@@ -98,17 +98,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, feat
     seen = rows.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
     p, q = F.col("bad") / total[1], F.col("good") / total[0]
-    spread = F.sqrt(p * (1 - p) / total[1] + q * (1 - q) / total[0] + 1.0 / (total[0] + total[1]) ** 2)
-    telling = (seen.where(F.col("bad") + F.col("good") >= 3).withColumn("z", (p - q) / spread)
-               .where(F.abs("z") > 4).orderBy(F.abs("z").desc(), "word").limit(features).collect())
+    both = (F.col("bad") + F.col("good")) / (total[0] + total[1])
+    spread = F.sqrt(both * (1 - both) * (1 / total[0] + 1 / total[1]))
+    telling = (seen.where((F.col("bad") + F.col("good") >= 3) & (both < 1)).withColumn("z", (p - q) / spread)
+               .where(F.abs("z") > 5).orderBy(F.abs("z").desc(), "word").limit(features).collect())
     sign = {r["word"]: r["z"] > 0 for r in telling}
     wanted = F.array(*map(F.lit, sign)) if sign else F.array().cast("array<string>")
-    sample = rows.select("toxic", F.size("words").alias("n"), F.filter(
+    sample = rows.select("toxic", F.filter(
         "words", lambda w: F.array_contains(wanted, w)).alias("words")).collect()
     counts = [Counter(w.encode() for w in r["words"]) for r in sample]
-    density = np.array([sum(sign[w] for w in r["words"]) / max(1, r["n"]) for r in sample])
+    amount = np.array([sum(np.log1p(n) for w, n in row.items() if sign[w.decode()]) for row in counts])
     toxic = np.array([r["toxic"] for r in sample])
-    grades = np.where(toxic == 1, 1 + (density > np.median(density[toxic == 1])), 0)
+    grades = np.where(toxic == 1, 1 + (amount > np.median(amount[toxic == 1])), 0)
     return fit_ordinal(counts, grades)
 
 
