@@ -112,7 +112,9 @@ class ReportStore:
             rows = (self.spark.read.schema(COMMIT_SCHEMA)
                     .json(f"{self.table_path(table)}/_commits/*")
                     .collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         commits = [Commit(r.run_id, r.table, r.mode, r.partition_col, tuple(r.owned or ()),
                           r.schema_json, tuple(r.columns or ()), r.rows, r.min_value,
@@ -142,11 +144,11 @@ class ReportStore:
         With ``with_stats`` the commit records the run's row count and the
         range of its partition column, read back from the written files.
 
-        Rows are range-partitioned on the partition column and the sort
-        columns, then sorted within each task, so every output file holds a
-        contiguous slice of days sorted by the cluster columns: readers that
-        filter on them skip files by Parquet min/max statistics, and no single
-        task has to write a whole day.
+        Rows are gathered by partition value and sorted by the cluster columns
+        within each task.  Adaptive execution sizes the tasks: small days share
+        one, and a day beyond the advisory partition size is written by several.
+        Readers that filter on the cluster columns skip row groups by their
+        statistics.
         """
         if mode not in ("replace", "partitions"):
             raise ValueError(f"unknown publish mode {mode!r}")
@@ -158,7 +160,8 @@ class ReportStore:
         layout_cols = ([partition_col] if partition_col else []) + list(sort_cols)
         out = df
         if layout_cols:
-            out = out.repartitionByRange(*layout_cols).sortWithinPartitions(*layout_cols)
+            gathered = out.hint("rebalance", partition_col) if partition_col else out.hint("rebalance")
+            out = gathered.sortWithinPartitions(*layout_cols)
         writer = out.write.mode("errorifexists")
         if partition_col:
             writer = writer.partitionBy(partition_col)
@@ -219,7 +222,8 @@ class ReportStore:
                     continue
                 df = df.where(F.col(col).cast("string").isin(keep))
             elif taken:
-                df = df.where(~F.col(col).cast("string").isin(sorted(taken)))
+                # No run can own the NULL partition, so its rows stay.
+                df = df.where(F.col(col).isNull() | ~F.col(col).cast("string").isin(sorted(taken)))
             parts.append(df.select(*newest.columns))
         if not parts:
             return self.spark.createDataFrame([], newest.schema).select(*newest.columns)

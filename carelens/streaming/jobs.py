@@ -70,7 +70,9 @@ def failure_stream_counts(spark: SparkSession, base_dir: str, max_files_per_trig
 
     Each failure row joins the (static) order facts on its parsed id; the
     counters count joined rows of rejected orders, so a late failure row still
-    counts for its order's day.
+    counts for its order's day.  Rejected orders that no failure row names count
+    once in ``fail_order``.  They are known only when all rows have arrived, so
+    they are added to the stream's result, not to its state.
     """
     home = StreamHome.for_job(spark, base_dir, "failure_stream_counts")
     t = Tables(spark, base_dir)
@@ -86,8 +88,15 @@ def failure_stream_counts(spark: SparkSession, base_dir: str, max_files_per_trig
         *[F.count(F.when(cond, F.col("order_id"))).alias(name)
           for name, cond in rules.failure_cause_conditions().items()])
     _complete_aggregate(home, "failure_stream_counts", agg)
-    return home.store.read("failure_stream_counts").select("order_date", "country_name",
-                                                           *rules.FAILURE_COUNTER_NAMES)
+    counted = home.store.read("failure_stream_counts")
+    named = t.read("order_failures").select(parse_order_id("order_id").alias("order_id")).distinct()
+    unnamed = (orders.where(rules.failure_cause_conditions()["fail_order"]).join(named, "order_id", "left_anti")
+               .groupBy(F.col("order_date").alias("day"), F.col("country_name").alias("country"))
+               .agg(F.count("order_id").alias("unnamed")))
+    same = counted["order_date"].eqNullSafe(unnamed["day"]) & counted["country_name"].eqNullSafe(unnamed["country"])
+    return (counted.join(unnamed, same, "left")
+            .withColumn("fail_order", F.col("fail_order") + F.coalesce("unnamed", F.lit(0)))
+            .select("order_date", "country_name", *rules.FAILURE_COUNTER_NAMES))
 
 
 # ---------------------------------------------------------------- latest notification per order

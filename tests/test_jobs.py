@@ -44,6 +44,8 @@ def test_refresh_all_reports_resumes_after_a_stop(spark, store, monkeypatch):
     assert {name: len(store.commits(name)) for name in built} == built
     again = _rows(refresh.refresh_all_reports(spark, base, window, store))
     assert resumed == again
+    # A complete refresh is not resumed: the next call builds every report anew.
+    assert all(len(store.commits(name)) == 2 for name in (*built, "fail_rate", "overall_performance"))
     assert [r[0] for r in resumed] == sorted(["session_level", "contact_performance", "csat_attributes",
                                               "fail_rate", "overall_performance"])
     for report, rows, lo, hi in resumed:

@@ -3,12 +3,14 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.operators import (
     broadcast_if_small, distinct_flag_counts, earliest_per_key, latest_per_key, top_k_per_group, union_padded,
 )
+from carelens.operators.components import connected_components
 
 
 def test_latest_per_key_orders_nulls_lowest_and_keeps_null_key(spark):
@@ -114,3 +116,11 @@ def test_lookup_join_salts_beyond_the_broadcast_bound(spark):
     key = lambda r: repr(tuple(r))
     assert salted.columns == plain.columns
     assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
+
+
+def test_components_settle_in_few_rounds_or_raise(spark):
+    nodes = spark.range(300).selectExpr("id as node")
+    edges = spark.range(299).selectExpr("id as a", "id + 1 as b")
+    assert {r.label for r in connected_components(nodes, edges, max_rounds=12).collect()} == {0}
+    with pytest.raises(RuntimeError):
+        connected_components(nodes, edges, max_rounds=3)

@@ -17,7 +17,7 @@ def test_every_reference_statement_names_a_query():
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb_at_sf001(spark, name):
     base = data_dir("sf0.01")
-    assert assert_same_rows(QUERIES[name](spark, base), reference_sql(name), base) >= 0
+    assert assert_same_rows(QUERIES[name](spark, base), reference_sql(name), base) > 0
 
 
 @pytest.mark.parametrize("name", NAMES)

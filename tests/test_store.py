@@ -53,3 +53,32 @@ def test_empty_result_is_an_empty_table(spark):
     store.publish("t", _rows(spark, [1], "x").where("false"), partition_col="day", with_stats=True)
     assert store.read("t").count() == 0
     assert store.latest("t").rows == 0
+
+
+def test_null_partitions_outlive_a_partition_publish(spark):
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.publish("t", spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "n int, part string"), partition_col="part")
+    store.publish("t", spark.createDataFrame([(4, "a")], "n int, part string"), partition_col="part",
+                  mode="partitions", owned=["a"])
+    assert sorted((r.n, r.part) for r in store.read("t").collect()) == [(2, None), (3, "b"), (4, "a")]
+
+
+def test_publish_computes_rows_once_and_splits_a_large_day(spark):
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(200_000).selectExpr("id", "uuid() as noise", "date'2024-07-01' as day")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        commit = store.publish("t", rows.mapInPandas(count, rows.schema), partition_col="day", sort_cols=["id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size or "64m")
+    assert seen.value == 200_000
+    files = store.read_run(commit).select("id", F.input_file_name().alias("f")).groupBy("f").count().count()
+    assert files > 1

@@ -67,14 +67,15 @@ def test_session_stream_hourly_matches_batch(spark):
     assert _as_set(got) == _as_set(expected)
 
 
-def test_failure_stream_counts_match_batch_over_joined_rows(spark):
+def test_failure_stream_counts_match_the_batch_counters(spark):
     base = _fresh_store(spark, ["order_facts"])
     failures = Tables(spark, data_dir("sf0.001")).read("order_failures")
     _write_parts(failures, os.path.join(base, "order_failures.parquet"), 3)
     got = streaming.failure_stream_counts(spark, base, max_files_per_trigger=1)
     orders = Tables(spark, base).read("order_facts")
-    joined = failures.withColumn("n", parse_order_id("order_id")).drop("order_id").join(
-        orders, F.col("n") == F.col("order_id"))
+    joined = orders.join(failures.withColumn("n", parse_order_id("order_id")).drop("order_id", "registered_date"),
+                         F.col("n") == F.col("order_id"), "left")
+    assert joined.where("n is null and order_status = 'REJECTED'").count() > 0
     rejected = F.col("order_status") == "REJECTED"
     expected = joined.groupBy(local_date("registered_at").alias("order_date"),
                               F.col("country.country_code").alias("country_name")).agg(
@@ -84,7 +85,8 @@ def test_failure_stream_counts_match_batch_over_joined_rows(spark):
         F.count(F.when(rejected & F.col("cancel_tool").isin("HC_DEEPLINK_AUTOCANCELLATION", "HC_AUTOCANCELLATION"),
                        1)).alias("hc_autocancel"),
         F.count(F.when(rejected & (F.col("accionador_level2") == "CUSTOMER SERVICE"), 1)).alias("agent_fail_rate"),
-        F.count(F.when(rejected & (F.col("cancel_tool") == "OM_AUTOCANCELLATION"), 1)).alias("otp_fail_rate"))
+        F.count(F.when(rejected & (F.col("cancel_tool") == "OM_AUTOCANCELLATION"), 1)).alias("otp_fail_rate"),
+        F.count("n").alias("named")).where("named > 0").drop("named")
     assert _as_set(got) == _as_set(expected)
 
 
