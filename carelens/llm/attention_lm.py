@@ -32,11 +32,11 @@ WINDOW, STEP, WIDTH, CLASSES = 32, 16, 16, 128
 # Pieces with an id, and subwords with a class or an embedding of their own.
 PIECES, OWN_CLASS, EMBEDDED = 50_000, 60, 1 << 10
 # Words whose counts go to every worker; the counts of all others are joined.
-COMMON_WORDS, COMMON_BYTES = 400_000, 64
+COMMON_WORDS, COMMON_BYTES = 200_000, 64
 # One in so many training documents is read to train the model.
 TRAIN_ONE_IN = 32
-# A task with fewer windows than this repeats them, up to four times a round.
-SEEN_PER_ROUND = 30_000
+# Windows that a task trains on in a round, at least; if there are fewer, they are repeated, up to four times.
+TASK_WINDOWS = 20_000
 END = b""
 
 
@@ -82,8 +82,8 @@ class Subwords:
         self.group = group[at]
         self.frequency = np.bincount(self.group, share, CLASSES) + 1
         self.within = np.log10(share / np.bincount(self.group, share, CLASSES)[self.group]).astype(np.float32)
-        self.ids = np.full(1 << 25, n, np.int32)
-        self.ids[code] = n + 1 + np.arange(len(code))
+        order = np.argsort(code)
+        self.codes, self.code_ids = np.append(code[order], 1 << 25), np.append(n + 1 + order, n)
         # Frequent subwords have their own input embedding, the others that of their class.
         self.input = EMBEDDED + self.group
         own = np.argsort(-share, kind="stable")[:EMBEDDED]
@@ -99,7 +99,8 @@ class Subwords:
         size = np.ones(len(words), np.int64)
         size[~whole] = count
         out = np.repeat(np.where(whole, found, -1), size)
-        out[out < 0] = self.ids[code]
+        at = np.searchsorted(self.codes, code)
+        out[out < 0] = np.where(self.codes[at] == code, self.code_ids[at], self.rare)
         return out
 
     def places(self, words: list[bytes]) -> np.ndarray:
@@ -290,13 +291,13 @@ def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Atten
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(TRAIN_ONE_IN)) == 0).select("text")
     windows = _saved(chosen.mapInPandas(cut, "inputs array<int>, target array<int>"))
     n = windows.count()
-    shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // 4000))
+    shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // TASK_WINDOWS))
     model = Attention.new(known.value.frequency)
     for i in range(rounds if n else 0):
         current = model
 
         def fitted(batches: Iterator[pd.DataFrame], rate: float = 0.01 / (1 + i)) -> Iterator[pd.DataFrame]:
-            own, passes = current, min(4, -(-SEEN_PER_ROUND * shards // n))
+            own, passes = current, min(4, -(-TASK_WINDOWS // n))
             for batch in batches:
                 if len(batch):
                     inputs, target = (np.tile(np.stack(batch[c]), (passes, 1)) for c in ("inputs", "target"))
