@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.text import packed, word_count
+from carelens.llm.text import packed, settled, word_count
 from carelens.session import checkpoint_dir
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
@@ -150,12 +150,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     gone = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"]))))
     df = df.select("doc", "text", "runs", F.when(F.col("runs").isNotNull(), lines).alias("lines"))
     df = df.select("doc", "text", "lines", F.when(F.col("runs").isNotNull(), worded).alias("worded"), gone.alias("gone"))
-    df = df.select("doc", "text", "lines", F.coalesce(F.sort_array(F.transform(
-        "gone", lambda i: F.get("worded", i))), none).alias("removed_lines"))
+    df = df.select("doc", "text", "lines", settled(F.coalesce(F.sort_array(F.transform(
+        "gone", lambda i: F.get("worded", i))), none)).alias("removed_lines"))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed_lines")),
                        lambda i: F.get("lines", i))
-    return df.select("doc", F.when(F.size("removed_lines") > 0, F.array_join(kept, "\n"))
-                     .otherwise(F.col("text")).alias("text"), "removed_lines")
+    return df.select("doc", settled(F.when(F.size("removed_lines") > 0, F.array_join(kept, "\n"))
+                                    .otherwise(F.col("text"))).alias("text"), "removed_lines")
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:

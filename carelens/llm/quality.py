@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.text import WORD, packed
+from carelens.llm.text import WORD, packed, settled
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -101,7 +101,7 @@ def quality_ledger(docs: DataFrame, rules: tuple[Rule, ...] | None = None) -> Da
     mask = bits[0]
     for bit in bits[1:]:
         mask = mask.bitwiseOR(bit)
-    return measured(docs).withColumn("failures", mask)
+    return measured(docs).withColumn("failures", settled(mask))
 
 
 def policy_mask(policy: str, rules: tuple[Rule, ...] | None = None) -> int:

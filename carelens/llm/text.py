@@ -32,6 +32,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def settled(column: Column) -> Column:
+    """The same value, in a form that the optimizer does not copy into later filters.
+
+    A filter on a column is otherwise moved below the projection that makes it,
+    with the column's expression in place of every mention.  For chains of array
+    functions that multiplies both the plan and the work.
+    """
+    return F.when(F.spark_partition_id() >= 0, column)
+
+
 class Codes(dict):
     """Numbers strings 0, 1, 2, ... as they are first seen, and lists the new ones in ``fresh``."""
 

@@ -25,7 +25,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete line runs of 50 words or more that an earlier document has."""
-    return line_dedup.without_repeated_lines(docs, min_words=50)
+    shorter = line_dedup.without_repeated_lines(docs, min_words=50)
+    return shorter.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
