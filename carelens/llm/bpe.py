@@ -168,23 +168,26 @@ def tokenizer(path: str) -> ByteBPE:
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
-    """``doc`` and its ``token_ids``; a null text counts as empty and has none.
+    """``doc``, its ``token_ids``, and ``decoded``, the text that they stand for.
 
-    ``path`` names the tokenizer file on the executors.  Special tokens that
-    stand in a text become their own id, as the file asks.  Texts are encoded
-    whole and where they are read: nothing is shuffled.
+    A null text counts as empty and has no ids.  ``path`` names the tokenizer
+    file on the executors.  Special tokens that stand in a text become their own
+    id, as the file asks.  Texts are encoded whole and where they are read, and
+    decoded in the same worker: nothing is shuffled, and each task needs only one
+    tokenizer in memory.
     """
-    @F.pandas_udf("array<int>")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids array<int>, decoded string")
+    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = tokenizer(path)
         for batch in texts:
-            yield pd.Series([ids.view("<i4") for ids in tokenizer(path).encode_batch([t or "" for t in batch])],
-                            dtype=object)
+            found = [ids.view("<i4") for ids in bpe.encode_batch([t or "" for t in batch])]
+            yield pd.DataFrame({"token_ids": found, "decoded": [bpe.decode(x) for x in found]})
 
-    return packed(docs, token_ids=ids(docs["text"]))
+    return packed(docs, made=ids(docs["text"])).select("doc", "made.*")
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``; null ids count as none."""
+    """Add ``decoded``, the text of stored ``token_ids``; null ids count as none."""
     @F.pandas_udf("string")
     def text(batch: pd.Series) -> pd.Series:
         return pd.Series([tokenizer(path).decode(np.asarray([] if x is None else x, "<i8"))

@@ -102,12 +102,13 @@ def with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     """``part, guest, doc_id, text`` such that each part, in order, holds every neighbour.
 
     The order is by ``doc_id`` from large to small, null last, and by text among
-    equal ids.  Ids are cut into ``ranges`` (by default one per shuffle
-    partition).  The first row of each range is sent to the range before it as
+    equal ids.  Ids are cut into ``ranges`` (by default four per shuffle
+    partition, which evens out the tasks).  The first row of each range is sent to the range before it as
     well, marked as guest; the very first also follows the last.  Texts move
     once, and only one text per range moves twice.
     """
-    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or 4 * tasks
     cuts = sorted({int(c) for c in docs.select("doc_id").approxQuantile(
         "doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)}) if ranges > 1 else []
     above = F.array(*map(F.lit, cuts)).cast("array<bigint>")
@@ -126,7 +127,7 @@ def with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     visiting = F.struct(host.alias("part"), F.lit(True).alias("guest"))
     both = F.when(first.eqNullSafe(F.col("doc_id")), F.array(at_home, visiting)).otherwise(F.array(at_home))
     return (rows.select(F.inline(both), "doc_id", "text")
-            .repartition(ranges, "part")
+            .repartition(tasks, "part")
             .sortWithinPartitions("part", "guest", F.col("doc_id").desc_nulls_last(), "text"))
 
 

@@ -42,7 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text, and decode the ids again as the text that they stand for."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    made = bpe.decode(bpe.encode(docs, path), path)
+    made = bpe.encode(docs, path)
     return made.select("doc.doc_id", "doc.lang", "doc.source", F.size("token_ids").cast("long").alias("n_tokens"),
                        "token_ids", F.col("decoded").alias("text"))
 

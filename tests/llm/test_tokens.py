@@ -36,6 +36,8 @@ def test_counts_match_the_library(texts):
 
 
 def test_documents_come_back_from_their_ids(docs, rows, empty):
-    decoded = bpe.decode(bpe.encode(docs, BYTE_BPE), BYTE_BPE).select("doc.text", "decoded").collect()
-    assert len(decoded) == len(rows) and all((r["text"] or "") == r["decoded"] for r in decoded)
+    encoded = bpe.encode(docs, BYTE_BPE)
+    for df in (encoded, bpe.decode(encoded.drop("decoded"), BYTE_BPE)):
+        decoded = df.select("doc.text", "decoded").collect()
+        assert len(decoded) == len(rows) and all((r["text"] or "") == r["decoded"] for r in decoded)
     assert bpe.round_trip(empty, BYTE_BPE).count() == token_counts.count_tokens(empty, PIECES).count() == 0
