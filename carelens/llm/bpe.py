@@ -27,7 +27,7 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 # No pre-token reaches across these chunks: a word with the blank before it, or white space.
 CHUNK = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 # Chunks that a worker remembers between batches.
-CACHE = 600_000
+CACHE = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -138,7 +138,7 @@ class ByteBPE:
         stops = np.cumsum(sizes)
         return ids[np.arange(stops[-1] if len(stops) else 0) + np.repeat(start[which] - stops + sizes, sizes)]
 
-    def encode_batch(self, texts: list[str], budget: int = 1 << 24) -> Iterator[np.ndarray]:
+    def encode_batch(self, texts: list[str], budget: int = 1 << 23) -> Iterator[np.ndarray]:
         """The ids of each text; about ``budget`` characters are worked on at once."""
         for portion in in_portions(texts, budget):
             if len(self.codes) > CACHE:

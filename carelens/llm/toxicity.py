@@ -103,9 +103,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, feat
     telling = (seen.where((F.col("bad") + F.col("good") >= 3) & (both < 1)).withColumn("z", (p - q) / spread)
                .where(F.abs("z") > 5).orderBy(F.abs("z").desc(), "word").limit(features).collect())
     sign = {r["word"]: r["z"] > 0 for r in telling}
-    wanted = F.array(*map(F.lit, sign)) if sign else F.array().cast("array<string>")
-    sample = rows.select("toxic", F.filter(
-        "words", lambda w: F.array_contains(wanted, w)).alias("words")).collect()
+
+    @F.pandas_udf("array<string>")
+    def found(batch: pd.Series) -> pd.Series:
+        return pd.Series([[w for w in words if w in sign] for words in batch], dtype=object)
+
+    sample = rows.select("toxic", found("words").alias("words")).collect()
     counts = [Counter(w.encode() for w in r["words"]) for r in sample]
     amount = np.array([sum(np.log1p(n) for w, n in row.items() if sign[w.decode()]) for row in counts])
     toxic = np.array([r["toxic"] for r in sample])
