@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.text import packed
+from carelens.session import checkpoint_dir
 
 # Bounds of the fit: labelled documents it looks at, and features it keeps.
 SAMPLE_ROWS, FEATURES = 20_000, 2_000
@@ -80,18 +81,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, feat
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Toxic documents are graded
     2 if they have more telling words than the median toxic document, else 1.
     Without labels of both kinds there is nothing to learn and the result is None.
+    The chosen labels, bounded by ``sample_rows``, are broadcast, so no text is shuffled.
     """
+    checkpoint_dir(docs.sparkSession)
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
     share = min(1.0, sample_rows / max(1, labels.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20))
-    pairs = docs.select("doc_id", "text").where(chosen).join(labels.where(chosen), "doc_id")
+    pairs = docs.select("doc_id", "text").where(chosen).join(F.broadcast(labels.where(chosen)), "doc_id")
 
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
         return pd.Series([[w.decode("utf-8", "replace") for w in words_of(t)] for t in texts], dtype=object)
 
-    rows = pairs.select("toxic", split("text").alias("words"))
+    rows = pairs.select("toxic", split("text").alias("words")).checkpoint()
     total = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not total.get(0) or not total.get(1):
         return None
