@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import rules
@@ -13,6 +13,9 @@ from carelens.session import checkpoint_dir
 from carelens.sources import Tables
 from carelens.window import REPORT_WINDOW, DateWindow
 
+# Days without a new contact after which an order's next contact starts a new chain.
+CHAIN_GAP_DAYS = 7
+
 
 def normalized_order_key(text) -> F.Column:
     """Order id text trimmed, with leading zeros removed when it is all digits."""
@@ -69,31 +72,48 @@ def issue_journey_components(spark: SparkSession, base_dir: str) -> DataFrame:
                     "journey_id", "component_size"))
 
 
+def chained_contacts(contacts: DataFrame, max_gap_days: int = CHAIN_GAP_DAYS) -> DataFrame:
+    """Number the contacts of each order and cut them into chains.
+
+    A chain ends when no further contact opens within ``max_gap_days`` of the one
+    before.  Rows that repeat a contact count once, with its first opening and its
+    last resolution; a contact without an opening time stands at the start of its
+    day.  A chain with an open contact has no time to resolution yet.  All windows
+    share one shuffle by order.
+    """
+    opened = F.coalesce("creation_timestamp", F.col("created_date").cast("timestamp"))
+    one = contacts.groupBy("order_id", "contact_id").agg(
+        F.min(opened).alias("contacted_at"), F.max("resolution_timestamp").alias("resolved_at"))
+    in_order = Window.partitionBy("order_id").orderBy("contacted_at", "contact_id")
+    waited = _hours(F.lag("contacted_at").over(in_order), F.col("contacted_at"))
+    df = one.withColumn("waited", waited)
+    starts = F.when(F.col("waited") <= 24 * max_gap_days, 0).otherwise(1)
+    df = df.withColumn("chain", F.sum(starts).over(in_order))
+    chain = Window.partitionBy("order_id", "chain")
+    position = F.row_number().over(chain.orderBy("contacted_at", "contact_id"))
+    settled = F.count("resolved_at").over(chain) == F.count(F.lit(1)).over(chain)
+    hours = _hours(F.min("contacted_at").over(chain), F.max("resolved_at").over(chain))
+    return df.select("order_id", "chain", position.alias("position"), "contact_id", "contacted_at", "resolved_at",
+                     F.when(position > 1, F.col("waited")).alias("hours_since_previous"),
+                     F.when(settled, hours).alias("chain_hours_to_resolution"))
+
+
+def _hours(start: F.Column, end: F.Column) -> F.Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
+
+
 def recontact_chains(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:
-    """Per order, the chain of customer contacts about it and its time to resolution.
-
-    The chain of an order is every customer contact of the window with that
-    exact order id text.  Per chain: the number of contacts, how many the
-    resolution records mark as recontacts, first and last contact times, how
-    many are still open, and, once none is open, the hours from the first
-    contact to the last resolution.  Everything is an aggregation per order,
-    so a very busy order is pre-aggregated on the map side.
+    """Customer contacts in the recontact chains of their orders, with times between and to resolution.
+
+    Orders are told apart by their exact id text; contacts without one belong to
+    no chain.  ``marked_recontact`` tells whether the resolution records call the
+    contact a recontact.
     """
     t = Tables(spark, base_dir)
-    c = t.read("contacts").where((F.col("stakeholder") == F.lit(rules.CUSTOMER))
-                                  & window.contains("created_date") & F.col("order_id").isNotNull())
-    per_ticket = (t.read("resolutions").groupBy("ticket_id")
-                  .agg(F.max(F.col("ranking_recontact") > 0).alias("is_recontact")))
-    df = c.join(per_ticket, F.col("contact_id") == F.col("ticket_id"), "left")
-    chains = df.groupBy("order_id").agg(
-        F.count_distinct("contact_id").alias("contacts"),
-        F.count_distinct(F.when(F.col("is_recontact"), F.col("contact_id"))).alias("recontacts"),
-        F.min("creation_timestamp").alias("first_contact_at"),
-        F.max("creation_timestamp").alias("last_contact_at"),
-        F.count(F.when(F.col("resolution_timestamp").isNull(), 1)).alias("open_contacts"),
-        F.max("resolution_timestamp").alias("resolved_at"))
-    hours = (F.unix_micros("resolved_at") - F.unix_micros("first_contact_at")) / F.lit(3_600_000_000.0)
-    return chains.select(
-        "order_id", "contacts", "recontacts", "first_contact_at", "last_contact_at", "open_contacts",
-        F.when(F.col("open_contacts") == 0, F.col("resolved_at")).alias("resolved_at"),
-        F.when(F.col("open_contacts") == 0, hours).alias("hours_to_resolution"))
+    contacts = t.read("contacts").where((F.col("stakeholder") == F.lit(rules.CUSTOMER))
+                                        & window.contains("created_date") & F.col("order_id").isNotNull())
+    marks = (t.read("resolutions").groupBy(F.col("ticket_id").alias("contact_id"))
+             .agg(F.max(F.col("ranking_recontact") > 0).alias("marked")))
+    return (chained_contacts(contacts).join(marks, "contact_id", "left")
+            .select("order_id", "chain", "position", "contact_id", "contacted_at", "resolved_at", "hours_since_previous",
+                    "chain_hours_to_resolution", F.coalesce("marked", F.lit(False)).alias("marked_recontact")))

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions import rules
-from carelens.operators import lookup_join
 from carelens.sources import Tables
 
 CATEGORICAL = ["country_name", "vertical", "delivery_type", "online_payment", "take_out"]
@@ -54,18 +53,23 @@ def partner_history(train: DataFrame) -> tuple[DataFrame, float]:
 
 
 def with_history(df: DataFrame, history: DataFrame, base_rate: float) -> DataFrame:
-    joined = lookup_join(df, history, "partner_id", "left")
+    joined = df.join(history, "partner_id", "left")
     return joined.withColumn("partner_reject_rate", F.coalesce("partner_reject_rate", F.lit(base_rate)))
 
 
 def fit_rejection_model(train: DataFrame):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    """Fit on ``train``, which is kept for the duration of the fit: every stage reads it again."""
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["partner_reject_rate"],
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=REG_PARAM)
-    return Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
+    train = train.persist()
+    try:
+        return Pipeline(stages=[indexer, encoder, assembler, model]).fit(train)
+    finally:
+        train.unpersist()
 
 
 def score_orders(orders: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, fit_days: int = FIT_DAYS) -> DataFrame:

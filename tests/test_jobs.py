@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.functions import rules
 from carelens.plans import contacts, failures, journeys, refresh, risk, sessions
 from carelens.plans.refresh import STATE_COLUMNS, merge_failure_state
 from carelens.sources import ReportStore, Tables
@@ -222,23 +223,54 @@ def test_contact_time_percentiles_rank_error(spark):
                 assert ranks and min(abs(rank - target) for rank in ranks) <= max(1, 0.01 * len(ordered))
 
 
+def test_contacts_far_apart_start_a_new_chain(spark):
+    # Contacts made up for the test: order 1 has two chains, the second still open; c2 is repeated.
+    day = lambda d, h=0: dt.datetime(2024, 9, d, h)
+    rows = [("1", "c1", day(1), day(1, 6)), ("1", "c2", day(2), day(3)), ("1", "c2", day(2), day(3)),
+            ("1", "c3", day(20), day(21)), ("1", "c4", day(20, 12), None), ("2", "c5", None, day(5, 2))]
+    made = spark.createDataFrame([(o, c, at, end, (at or day(5)).date()) for o, c, at, end in rows],
+                                 "order_id string, contact_id string, creation_timestamp timestamp, "
+                                 "resolution_timestamp timestamp, created_date date")
+    got = journeys.chained_contacts(made).orderBy("contact_id").collect()
+    assert [(r.contact_id, r.chain, r.position, r.hours_since_previous, r.chain_hours_to_resolution) for r in got] == [
+        ("c1", 1, 1, None, 48.0), ("c2", 1, 2, 24.0, 48.0), ("c3", 2, 1, None, None), ("c4", 2, 2, 12.0, None),
+        ("c5", 1, 1, None, 2.0)]
+
+
 def test_recontact_chains_match_brute_force(spark):
     base = data_dir("sf0.001")
     window = DateWindow("2024-07-01", "2025-01-27")
-    got = {r.order_id: r for r in journeys.recontact_chains(spark, base, window).collect()}
+    got = {(r.order_id, r.contact_id): r for r in journeys.recontact_chains(spark, base, window).collect()}
     c = contacts.customer_contacts(Tables(spark, base).read("contacts"), window).where("order_id is not null")
     per_order = {}
     for r in c.collect():
-        per_order.setdefault(r.order_id, []).append(r)
-    assert set(got) == set(per_order)
+        per_order.setdefault(r.order_id, {})[r.contact_id] = r
+    assert set(got) == {(order, contact) for order, rows in per_order.items() for contact in rows}
     for order, rows in per_order.items():
-        g = got[order]
-        assert g.contacts == len({r.contact_id for r in rows})
-        assert g.first_contact_at == min(r.creation_timestamp for r in rows)
-        assert g.open_contacts == sum(r.resolution_timestamp is None for r in rows)
-        if g.open_contacts == 0:
-            assert g.resolved_at == max(r.resolution_timestamp for r in rows)
-            assert g.hours_to_resolution >= 0
+        chain, position, before = 0, 0, None
+        for r in sorted(rows.values(), key=lambda r: (r.creation_timestamp, r.contact_id)):
+            if before is None or r.creation_timestamp - before > dt.timedelta(days=journeys.CHAIN_GAP_DAYS):
+                chain, position = chain + 1, 0
+            position, before = position + 1, r.creation_timestamp
+            assert (got[order, r.contact_id].chain, got[order, r.contact_id].position) == (chain, position)
+
+
+def _log_loss(scored, rate):
+    """Mean log loss of the scores and of the constant ``rate``."""
+    loss = lambda p: F.avg(-F.log(F.when(F.col("is_rejected") == 1, p).otherwise(1 - p)))
+    return tuple(scored.agg(loss(F.col("rejection_risk")), loss(F.lit(rate))).first())
+
+
+def test_rejection_model_finds_a_planted_signal(spark):
+    # Order outcomes made up for the test: online payments are rejected far more often.
+    orders = Tables(spark, data_dir("sf0.01")).read("order_facts")
+    draw = F.pmod(F.xxhash64("order_id"), F.lit(100))
+    limit = F.when(F.col("is_online_payment"), 60).otherwise(5)
+    planted = orders.withColumn("order_status", F.when(draw < limit, F.lit(rules.REJECTED)).otherwise("CONFIRMED"))
+    scored = risk.score_orders(planted).cache()
+    constant = scored.agg(F.avg("is_rejected")).first()[0]
+    model, base = _log_loss(scored, constant)
+    assert model < 0.9 * base
 
 
 def test_rejection_model_beats_or_matches_the_base_rate_on_held_out_orders(spark):
