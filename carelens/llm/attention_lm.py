@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,8 @@ WINDOW, STEP, WIDTH, CLASSES = 32, 16, 16, 128
 PIECES, OWN_CLASS, EMBEDDED = 50_000, 60, 1 << 10
 # Words whose counts go to every worker; the counts of all others are joined.
 COMMON_WORDS, COMMON_BYTES = 200_000, 64
-# One in so many training documents is read to train the model.
-TRAIN_ONE_IN = 32
+# Windows that a task shuffles at a time while it trains.
+PORTION = 8192
 # Windows that a task trains on in a round, at least; if there are fewer, they are repeated, up to four times.
 TASK_WINDOWS = 20_000
 END = b""
@@ -193,16 +193,18 @@ class Attention:
                           for i in range(WIDTH)], axis=1)
         return [embed, last.T @ dq.reshape(-1, WIDTH), near, h.T @ z, z.sum(axis=0)]
 
-    def trained(self, inputs: np.ndarray, target: np.ndarray, rate: float, batch: int = 128) -> Attention:
-        """One pass of Adam over the windows, in their order."""
+    def trained(self, portions: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, batch: int = 128) -> Attention:
+        """One run of Adam over portions of windows and their targets, in their order."""
         parts = [p.astype(np.float32) for p in self.parts()]
-        model = Attention(*parts)
+        model, step = Attention(*parts), 0
         moment, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-        for step, start in enumerate(range(0, len(inputs), batch), 1):
-            for p, m, s, g in zip(parts, moment, square, model.gradient(inputs[start:start + batch], target[start:start + batch])):
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                p -= (rate / (1 - 0.9 ** step)) * m / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+        for inputs, target in portions:
+            for start in range(0, len(inputs), batch):
+                step += 1
+                for p, m, s, g in zip(parts, moment, square, model.gradient(inputs[start:start + batch], target[start:start + batch])):
+                    m += 0.1 * (g - m)
+                    s += 0.01 * (g * g - s)
+                    p -= (rate / (1 - 0.9 ** step)) * m / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
         return model
 
     def scores(self, subwords: Subwords, texts: list[np.ndarray], chunk: int = 2048) -> np.ndarray:
@@ -271,41 +273,55 @@ def subwords(counts: DataFrame) -> tuple[Subwords, np.ndarray]:
     return Subwords(words, n_words, code, n, int(total - n.sum())), n_words
 
 
+def shuffled_windows(known: Subwords, texts: Iterable[np.ndarray], passes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of texts, given by their subword ids, and their targets; mixed within portions, each passed over ``passes`` times."""
+    rng, made, size = np.random.default_rng(0), [], 0
+
+    def portion() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        inputs, ids = (np.concatenate([m[i] for m in made]) for i in (0, 1))
+        for _ in range(passes):
+            order = rng.permutation(len(inputs))
+            yield inputs[order], np.where(ids >= 0, known.group[ids], -1)[order]
+
+    for ids in texts:
+        made.append(known.windows(ids))
+        size += len(made[-1][0])
+        if size >= PORTION:
+            yield from portion()
+            made, size = [], 0
+    if made:
+        yield from portion()
+
+
 def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Attention:
-    """Train on one in ``TRAIN_ONE_IN`` documents, so the training set grows with the corpus.
+    """Train on all windows of all documents, spread over the tasks.
 
-    In each round every task starts from the same model and makes one pass over
-    its own windows; the next round starts from the mean of their results, which
-    is taken number by number in Spark.
+    In each round every task starts from the same model and goes over its own
+    documents; the next round starts from the mean of their results, which is
+    taken number by number in Spark.
     """
     spark = docs.sparkSession
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords = known.value
         for batch in batches:
-            for text in batch["text"]:
-                subwords, words = known.value, [*words_of(text), END]
-                inputs, ids = subwords.windows(subwords.encode(words, subwords.places(words)))
-                target = np.where(ids >= 0, subwords.group[ids], -1)
-                yield pd.DataFrame({"inputs": list(inputs.astype(np.int32)), "target": list(target.astype(np.int32))})
-
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(TRAIN_ONE_IN)) == 0).select("text")
-    windows = _saved(chosen.mapInPandas(cut, "inputs array<int>, target array<int>"))
-    n = windows.count()
+            texts = ([*words_of(text), END] for text in batch["text"])
+            yield pd.DataFrame({"ids": [subwords.encode(words, subwords.places(words)).astype(np.int32) for words in texts]})
+
+    texts = _saved(docs.select("text").mapInPandas(encoded, "ids array<int>"))
+    n = texts.agg(F.sum(F.ceil(F.size("ids") / STEP))).first()[0] or 0
     shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // TASK_WINDOWS))
     model = Attention.new(known.value.frequency)
     for i in range(rounds if n else 0):
         current = model
 
         def fitted(batches: Iterator[pd.DataFrame], rate: float = 0.01 / (1 + i)) -> Iterator[pd.DataFrame]:
-            own, passes = current, min(4, -(-TASK_WINDOWS // n))
-            for batch in batches:
-                if len(batch):
-                    inputs, target = (np.tile(np.stack(batch[c]), (passes, 1)) for c in ("inputs", "target"))
-                    own = own.trained(inputs, target, rate)
-            flat = np.concatenate([p.reshape(-1) for p in own.parts()])
+            own = (ids for batch in batches for ids in batch["ids"])
+            new = current.trained(shuffled_windows(known.value, own, min(4, -(-TASK_WINDOWS // n))), rate)
+            flat = np.concatenate([p.reshape(-1) for p in new.parts()])
             yield pd.DataFrame({"place": np.arange(len(flat)), "value": flat.astype(float)})
 
-        means = (windows.repartition(shards).mapInPandas(fitted, "place int, value double")
+        means = (texts.repartition(shards).mapInPandas(fitted, "place int, value double")
                  .groupBy("place").agg(F.avg("value").alias("value")).toPandas())
         model = Attention.of(means.sort_values("place")["value"].to_numpy(), model)
     return model

@@ -61,6 +61,15 @@ def test_every_subword_is_scored_once_and_later_ones_do_not_matter():
     assert steps[-1] == pytest.approx(whole) and all(b < a for a, b in zip(steps, steps[1:]))
 
 
+def test_every_document_trains_the_model(spark):
+    # Invented words, one for each document.
+    df = spark.createDataFrame([(i, f"w{i} " * 40) for i in range(12)], "doc_id long, text string")
+    known = spark.sparkContext.broadcast(lm.subwords(lm.word_counts(df))[0])
+    new, trained = lm.Attention.new(known.value.frequency), lm.train(df, known)
+    own = known.value.input[known.value.places([f"w{i}".encode() for i in range(12)])]
+    assert len(set(own)) == 12 and np.all(np.abs(trained.embed - new.embed)[own].max(axis=1) > 0.01)
+
+
 def test_toxicity_on_held_out_rows(spark, docs, empty):
     rng = random.Random(2)
     # Invented words; "grrk" and "blarg" stand for insults.
