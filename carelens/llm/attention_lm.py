@@ -8,6 +8,12 @@ byte) by attention over those before it; how likely a subword is within its
 class follows from the corpus counts.  All factors are normalised, so their
 product is the probability of the text.
 
+Words that are not frequent enough for an id of their own keep their counts in a
+table, which grows with the corpus.  After the first piece of such a word, its
+share among the counted words that start alike takes the place of its other
+pieces.  Only words without a count are spelled to the end; their share is that
+of the words seen once.
+
 A text is scored in overlapping windows.  Each scores its second half, with at
 least half a window of context, so every subword is scored once.  Beside the
 model stands a word-frequency baseline with add-one smoothing.
@@ -19,6 +25,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,12 +39,14 @@ WINDOW, STEP, WIDTH, CLASSES = 32, 16, 16, 128
 # Pieces with an id, and subwords with a class or an embedding of their own.
 PIECES, OWN_CLASS, EMBEDDED = 50_000, 60, 1 << 10
 # Words whose counts go to every worker; the counts of all others are joined.
-COMMON_WORDS, COMMON_BYTES = 200_000, 64
+COMMON_WORDS, COMMON_BYTES = 400_000, 64
 # Windows that a task shuffles at a time while it trains.
 PORTION = 8192
-# Windows that a task trains on in a round, at least; if there are fewer, they are repeated, up to four times.
-TASK_WINDOWS = 20_000
+# A task with fewer windows than this repeats them, up to four times a round.
+SEEN_PER_ROUND = 30_000
 END = b""
+# log10 of the number of pieces of three bytes.
+SPELLED = 3 * np.log10(256)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -45,17 +54,18 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def pieces_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Piece codes of non-empty words in a row, and each word's number of pieces.
+    """Piece codes of words in a row, and each word's number of pieces.
 
-    A code has the piece's bytes, and bit 24 for the first piece of a word.
+    A code has the piece's bytes, and bit 24 for the first piece of a word.  An
+    end is one piece without bytes.
     """
     size = np.fromiter(map(len, words), np.int64, len(words))
     data = np.frombuffer(b"".join(words) + b"\0\0\0", np.uint8).astype(np.int32)
-    count = (size + 2) // 3
+    count = np.maximum(1, (size + 2) // 3)
     word = np.repeat(np.arange(len(words)), count)
     nth = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
     at, left = (np.cumsum(size) - size)[word] + 3 * nth, size[word] - 3 * nth
-    code = data[at] | np.where(left > 1, data[at + 1] << 8, 0) | np.where(left > 2, data[at + 2] << 16, 0)
+    code = np.where(left > 0, data[at], 0) | np.where(left > 1, data[at + 1] << 8, 0) | np.where(left > 2, data[at + 2] << 16, 0)
     return code | (nth == 0).astype(np.int32) << 24, count
 
 
@@ -65,10 +75,12 @@ class Subwords:
     ``words`` are the common words by falling count.  Those seen twice or more have
     ids 0, 1, ...; words seen once teach the model how unseen ones are spelled.
     The id after the words stands for all pieces without one, seen ``others`` times.
+    ``starts`` and ``once`` count, for that id and each piece, the words without an id
+    that start with it, and those of them seen only once.
     """
 
     def __init__(self, words: list[bytes], counts: np.ndarray, code: np.ndarray, code_count: np.ndarray,
-                 others: int = 0):
+                 others: int = 0, starts: np.ndarray | None = None, once: np.ndarray | None = None):
         self.place = {w: i for i, w in enumerate(words)}
         self.rare = n = int(np.count_nonzero(counts > 1))
         share = np.concatenate([counts[:n], [others + 1], code_count]).astype(float)
@@ -82,6 +94,11 @@ class Subwords:
         self.group = group[at]
         self.frequency = np.bincount(self.group, share, CLASSES) + 1
         self.within = np.log10(share / np.bincount(self.group, share, CLASSES)[self.group]).astype(np.float32)
+        none = np.zeros(1 + len(code))
+        starts, once = (np.concatenate([np.zeros(n), none if x is None else x]) for x in (starts, once))
+        # What a word's first piece leaves to a counted word, per count, and to all words without a count.
+        self.counted = -np.log10(starts + once + 1)
+        self.uncounted = np.log10(once + 1) + self.counted
         order = np.argsort(code)
         self.codes, self.code_ids = np.append(code[order], 1 << 25), np.append(n + 1 + order, n)
         # Frequent subwords have their own input embedding, the others that of their class.
@@ -207,19 +224,24 @@ class Attention:
                     p -= (rate / (1 - 0.9 ** step)) * m / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
         return model
 
-    def scores(self, subwords: Subwords, texts: list[np.ndarray], chunk: int = 2048) -> np.ndarray:
-        """log10 probability of each text, given by its subword ids."""
+    def by_subword(self, subwords: Subwords, texts: list[np.ndarray], chunk: int = 2048) -> list[np.ndarray]:
+        """log10 probability of each subword of each text, given those before it."""
         made = [subwords.windows(ids) for ids in texts]
         inputs, target = (np.concatenate([m[i] for m in made]) for i in (0, 1))
-        each = np.zeros(len(inputs))
+        each = []
         for start in range(0, len(inputs), chunk):
             probability = self.forward(inputs[start:start + chunk])[0]
             ids = target[start:start + chunk].reshape(-1)
-            value = np.log10(np.maximum(probability[np.arange(len(ids)), subwords.group[ids]], 1e-30)) + subwords.within[ids]
+            at = np.flatnonzero(ids >= 0)
+            ids = ids[at]
+            value = np.log10(np.maximum(probability[at, subwords.group[ids]], 1e-30)) + subwords.within[ids]
             # A piece without an id is spelled out, each byte being as likely as any.
-            value -= (ids == subwords.rare) * (3 * np.log10(256))
-            each[start:start + chunk] = np.where(ids >= 0, value, 0).reshape(-1, STEP).sum(axis=1)
-        return np.add.reduceat(each, np.cumsum([0] + [len(m[0]) for m in made[:-1]]))
+            each.append(value - (ids == subwords.rare) * SPELLED)
+        return np.split(np.concatenate(each), np.cumsum([len(ids) for ids in texts[:-1]]))
+
+    def scores(self, subwords: Subwords, texts: list[np.ndarray]) -> np.ndarray:
+        """log10 probability of each text, given by its subword ids and spelled to the end."""
+        return np.array([each.sum() for each in self.by_subword(subwords, texts)])
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -253,24 +275,30 @@ def subwords(counts: DataFrame) -> tuple[Subwords, np.ndarray]:
 
     Only as many words and pieces as have a place reach the driver.
     """
-    common = (counts.where(F.length("word") <= COMMON_BYTES).orderBy(F.desc("count"), "word")
-              .limit(COMMON_WORDS).toPandas())
+    common = (counts.where((F.length("word") <= COMMON_BYTES) & (F.col("count") > 1))
+              .orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toPandas())
     words, n_words = [bytes(w) for w in common["word"]], common["count"].to_numpy(np.int64)
-    whole = counts.sparkSession.sparkContext.broadcast(frozenset(words[:np.count_nonzero(n_words > 1)]))
+    whole = counts.sparkSession.sparkContext.broadcast(frozenset(words))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spelled = [(w, n) for w, n in zip(batch["word"], batch["count"]) if w and w not in whole.value]
+            spelled = [(w, n) for w, n in zip(batch["word"], batch["count"]) if w not in whole.value]
             if spelled:
                 code, size = pieces_of([w for w, _ in spelled])
                 n = np.repeat([n for _, n in spelled], size)
-                yield pd.DataFrame({"code": code, "n": n}).groupby("code", as_index=False).sum()
-
-    sums = counts.mapInPandas(cut, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    total = sums.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+                first = code >> 24
+                yield pd.DataFrame({"code": code, "n": n, "starts": n * first, "once": (n == 1) * first}).groupby(
+                    "code", as_index=False).sum()
+
+    columns = ("n", "starts", "once")
+    sums = counts.mapInPandas(cut, "code int, n long, starts long, once long").groupBy("code").agg(
+        *(F.sum(c).alias(c) for c in columns))
+    total = np.array(sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in columns)).first())
     top = sums.orderBy(F.desc("n"), "code").limit(PIECES).toPandas()
-    code, n = top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    return Subwords(words, n_words, code, n, int(total - n.sum())), n_words
+    n, starts, once = (top[c].to_numpy(np.int64) for c in columns)
+    others = total - [n.sum(), starts.sum(), once.sum()]
+    return Subwords(words, n_words, top["code"].to_numpy(np.int64), n, int(others[0]),
+                    np.append(others[1], starts), np.append(others[2], once)), n_words
 
 
 def shuffled_windows(known: Subwords, texts: Iterable[np.ndarray], passes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -310,14 +338,18 @@ def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Atten
 
     texts = _saved(docs.select("text").mapInPandas(encoded, "ids array<int>"))
     n = texts.agg(F.sum(F.ceil(F.size("ids") / STEP))).first()[0] or 0
-    shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // TASK_WINDOWS))
+    shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // 4000))
     model = Attention.new(known.value.frequency)
     for i in range(rounds if n else 0):
-        current = model
+        current, passes = model, min(4, -(-SEEN_PER_ROUND * shards // n))
 
         def fitted(batches: Iterator[pd.DataFrame], rate: float = 0.01 / (1 + i)) -> Iterator[pd.DataFrame]:
-            own = (ids for batch in batches for ids in batch["ids"])
-            new = current.trained(shuffled_windows(known.value, own, min(4, -(-TASK_WINDOWS // n))), rate)
+            batches = (batch for batch in batches if len(batch))
+            first = next(batches, None)
+            if first is None:
+                return
+            own = (ids for batch in chain([first], batches) for ids in batch["ids"])
+            new = current.trained(shuffled_windows(known.value, own, passes), rate)
             flat = np.concatenate([p.reshape(-1) for p in new.parts()])
             yield pd.DataFrame({"place": np.arange(len(flat)), "value": flat.astype(float)})
 
@@ -355,35 +387,49 @@ def score(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start:start + 256]
-                rows, rare, texts = [], [], []
-                for i, text in enumerate(part["text"]):
-                    words = [*words_of(text), END]
-                    found = vocabulary.places(words)
-                    texts.append(vocabulary.encode(words, found))
+                rows, rare = [], []
+                texts = [[*words_of(text), END] for text in part["text"]]
+                places = [vocabulary.places(words) for words in texts]
+                ids = [vocabulary.encode(words, found) for words, found in zip(texts, places)]
+                for i, (words, found, own, each) in enumerate(zip(texts, places, ids, model.by_subword(vocabulary, ids))):
                     here = found[found >= 0]
-                    rows.append((len(words), len(here), float(gain[here].sum()) - len(words) * unit))
-                    if len(here) < len(words):
-                        others = Counter(words[j] for j in np.flatnonzero(found < 0))
-                        rare += [(i, w, n) for w, n in others.items()]
+                    base = float(gain[here].sum()) - len(words) * unit
+                    if len(here) == len(words):
+                        rows.append((len(words), len(here), base, each.sum()))
+                        continue
+                    size = np.array([1 if f >= 0 else max(1, (len(w) + 2) // 3) for w, f in zip(words, found)])
+                    first = np.cumsum(size) - size
+                    spelled = np.add.reduceat(each, first)
+                    rows.append((len(words), len(here), base, spelled[found >= 0].sum()))
+                    others: dict[bytes, np.ndarray] = {}
+                    missing = np.flatnonzero(found < 0)
+                    at = first[missing]
+                    # The score of each such word if it has no count, and if it has one.
+                    both = np.stack([np.ones(len(at)), spelled[missing] + vocabulary.uncounted[own[at]],
+                                     each[at] + vocabulary.counted[own[at]] + (own[at] == vocabulary.rare) * SPELLED], axis=1)
+                    for j, values in zip(missing, both):
+                        others[words[j]] = others.get(words[j], 0) + values
+                    rare += [(i, w, *values) for w, values in others.items()]
                 keys = part[["doc_id", "digest", "held_out"]].reset_index(drop=True)
-                whole = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
+                whole = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
                 # No word has a blank, so these rows match none, and spread out.
                 whole["word"] = [b" %d" % d for d in keys["digest"]]
-                yield pd.concat([keys, whole, pd.DataFrame({"score": model.scores(vocabulary, texts), "n": 1})], axis=1)
+                yield pd.concat([keys, whole.assign(counted=0.0, n=1)], axis=1)
                 if rare:
-                    i, word, n = zip(*rare)
+                    i, word, n, score, counted = zip(*rare)
                     yield keys.iloc[list(i)].reset_index(drop=True).assign(
-                        n_tokens=0, n_known=0, base_score=0.0, word=word, score=0.0, n=n)
+                        n_tokens=0, n_known=0, base_score=0.0, word=word, score=score, counted=counted,
+                        n=np.array(n, np.int64))
 
     rows = docs.select("doc_id", "held_out", "text", F.xxhash64("text").alias("digest")).mapInPandas(
         scored, "doc_id long, digest long, held_out boolean, n_tokens long, n_known long, base_score double, "
-                "word binary, score double, n long")
+                "word binary, score double, counted double, n long")
     matched = rows.join(counts, "word", "left")
     sums = matched.groupBy("doc_id", "digest", "held_out").agg(
         F.count_if(F.col("n_tokens") > 0).alias("copies"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base_score") + F.coalesce(F.col("n") * F.log10(F.col("count") + 1), F.lit(0.0))).alias("base_score"),
-        F.sum("score").alias("score"))
+        F.sum(F.coalesce(F.col("counted") + F.col("n") * F.log10("count"), "score")).alias("score"))
     return sums.select(
         "doc_id", "held_out", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
         (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

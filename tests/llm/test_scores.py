@@ -70,6 +70,18 @@ def test_every_document_trains_the_model(spark):
     assert len(set(own)) == 12 and np.all(np.abs(trained.embed - new.embed)[own].max(axis=1) > 0.01)
 
 
+def test_words_beyond_the_shared_ones_keep_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "COMMON_WORDS", 3)
+    # Invented words: both of the last two start alike, only the first of them is in the texts to learn from.
+    rows = [(i, "a b " * 20 + "mnopqrstu " * 9) for i in range(40)]
+    held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    rows += [(held[0], "a b mnopqrstu"), (held[1], "a b mnoqrstup")]
+    got = {r["doc_id"]: r for r in lm.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i]["n_known"] for i in held] == [4, 3]
+    # The known word costs little more than its first piece.
+    assert got[held[0]]["score"] > got[held[1]]["score"] + 2 and got[held[0]]["score"] > -5
+
+
 def test_toxicity_on_held_out_rows(spark, docs, empty):
     rng = random.Random(2)
     # Invented words; "grrk" and "blarg" stand for insults.
