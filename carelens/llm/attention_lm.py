@@ -4,8 +4,9 @@ Texts count in lower case as words in a row, followed by an end.  The most
 frequent words are one subword each; all others are cut into pieces of up to
 three bytes, of which the most frequent have ids.  The model predicts the class
 of the next subword (a very frequent word, or a kind of subword and its first
-byte) by attention over those before it; how likely a subword is within its
-class follows from the corpus counts.  All factors are normalised, so their
+byte) by attention over those before it.  The subwords of a class are the leaves
+of a binary tree in alphabetical order; the same hidden state chooses a side at
+each of its nodes, starting from the corpus counts.  All factors are normalised, so their
 product is the probability of the text.
 
 Words that are not frequent enough for an id of their own keep their counts in a
@@ -38,6 +39,8 @@ from carelens.session import checkpoint_dir
 WINDOW, STEP, WIDTH, CLASSES = 32, 16, 16, 128
 # Pieces with an id, and subwords with a class or an embedding of their own.
 PIECES, OWN_CLASS, EMBEDDED = 50_000, 60, 1 << 10
+# Weight vectors of tree nodes: the most frequent nodes have their own, the others share the last ``SHARED``.
+NODES, SHARED = 1 << 13, 1 << 10
 # Words whose counts go to every worker; the counts of all others are joined.
 COMMON_WORDS, COMMON_BYTES = 400_000, 64
 # Windows that a task shuffles at a time while it trains.
@@ -70,7 +73,7 @@ def pieces_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Subwords:
-    """Ids, classes and in-class probabilities of frequent words and pieces.
+    """Ids and classes of frequent words and pieces, and the tree of each class.
 
     ``words`` are the common words by falling count.  Those seen twice or more have
     ids 0, 1, ...; words seen once teach the model how unseen ones are spelled.
@@ -93,7 +96,7 @@ class Subwords:
         group[top] = np.arange(len(top))
         self.group = group[at]
         self.frequency = np.bincount(self.group, share, CLASSES) + 1
-        self.within = np.log10(share / np.bincount(self.group, share, CLASSES)[self.group]).astype(np.float32)
+        self._grow(words[:n], code, share)
         none = np.zeros(1 + len(code))
         starts, once = (np.concatenate([np.zeros(n), none if x is None else x]) for x in (starts, once))
         # What a word's first piece leaves to a counted word, per count, and to all words without a count.
@@ -107,6 +110,59 @@ class Subwords:
         self.input[own] = np.arange(len(own))
         self.start = EMBEDDED + CLASSES
 
+    def _grow(self, words: list[bytes], code: np.ndarray, share: np.ndarray) -> None:
+        """Cut each class into halves of about equal count, down to single subwords.
+
+        A node is named by the place in the order at which its right side starts,
+        so every node has a name of its own; 0 stands for none.
+        """
+        pieces = [bytes((c & 0xFF, c >> 8 & 0xFF, c >> 16 & 0xFF)) for c in code.tolist()]
+        spelling = [*words, b"", *pieces]
+        group = self.group.tolist()
+        order = np.array(sorted(range(len(share)), key=lambda i: (group[i], spelling[i])))
+        self.leaf = np.empty(len(order), np.int32)
+        self.leaf[order] = np.arange(len(order))
+        mass = np.concatenate([[0], np.cumsum(share[order])])
+        self.left, self.right = np.zeros((2, len(order)), np.int32)
+        self.lean, weight = np.zeros(len(order), np.float32), np.zeros(len(order))
+        cuts = np.searchsorted(self.group[order], np.arange(CLASSES + 1))
+        self.root = np.zeros(CLASSES, np.int32)
+        low, high, side, parent = cuts[:-1], cuts[1:], self.root, np.arange(CLASSES)
+        many = high - low > 1
+        low, high, parent = low[many], high[many], parent[many]
+        sides = np.zeros(len(low), bool)
+        while len(low):
+            node = np.clip(np.searchsorted(mass, (mass[low] + mass[high]) / 2), low + 1, high - 1)
+            if side is self.root:
+                side[parent], side = node, None
+            else:
+                self.right[parent[sides]], self.left[parent[~sides]] = node[sides], node[~sides]
+            self.lean[node] = np.log((mass[high] - mass[node]) / (mass[node] - mass[low]))
+            weight[node] = mass[high] - mass[low]
+            low, high = np.concatenate([low, node]), np.concatenate([node, high])
+            parent, sides = np.tile(node, 2), np.repeat([False, True], len(node))
+            many = high - low > 1
+            low, high, parent, sides = low[many], high[many], parent[many], sides[many]
+        self.vector = (NODES - SHARED + np.arange(len(order)) % SHARED).astype(np.int32)
+        own = np.argsort(-weight, kind="stable")[:NODES - SHARED]
+        self.vector[own] = np.arange(len(own))
+
+    def choices(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The sides to take to each subword: its place in ``ids``, the node's vector and lean, and 1 for right or -1."""
+        at, leaf = np.arange(len(ids)), self.leaf[ids]
+        node, found = self.root[self.group[ids]], []
+        while True:
+            inner = np.flatnonzero(node)
+            if not len(inner):
+                break
+            at, leaf, node = at[inner], leaf[inner], node[inner]
+            right = leaf >= node
+            found.append((at, self.vector[node], self.lean[node], np.where(right, np.float32(1), np.float32(-1))))
+            node = np.where(right, self.right[node], self.left[node])
+        if not found:
+            return at[:0], leaf[:0], np.zeros(0, np.float32), np.zeros(0, np.float32)
+        return tuple(np.concatenate(part) for part in zip(*found))
+
     def encode(self, words: list[bytes], found: np.ndarray) -> np.ndarray:
         """Subword ids of a text; ``found`` has each word's place among the common ones, or -1."""
         whole = (found >= 0) & (found < self.rare)
@@ -135,12 +191,13 @@ class Subwords:
 
 @dataclass
 class Attention:
-    """One causal attention head between an embedding and a softmax over classes."""
+    """One causal attention head between an embedding, a softmax over classes and their trees."""
     embed: np.ndarray
     query: np.ndarray
     near: np.ndarray
     out: np.ndarray
     bias: np.ndarray
+    nodes: np.ndarray
 
     @classmethod
     def new(cls, frequency: np.ndarray, seed: int = 0) -> Attention:
@@ -151,10 +208,10 @@ class Attention:
 
         return cls(draw(EMBEDDED + 1 + CLASSES, WIDTH, scale=0.5), draw(WIDTH, WIDTH, scale=0.1),
                    np.zeros(WINDOW, np.float32), draw(2 * WIDTH, CLASSES, scale=0.1),
-                   np.log(frequency / frequency.sum()).astype(np.float32))
+                   np.log(frequency / frequency.sum()).astype(np.float32), np.zeros((NODES, 2 * WIDTH), np.float32))
 
     def parts(self) -> list[np.ndarray]:
-        return [self.embed, self.query, self.near, self.out, self.bias]
+        return [self.embed, self.query, self.near, self.out, self.bias, self.nodes]
 
     @classmethod
     def of(cls, flat: np.ndarray, like: Attention) -> Attention:
@@ -188,14 +245,30 @@ class Attention:
         distance = self._distance()
         return np.where(distance >= 0, near[distance], np.float32(-1e9))
 
-    def gradient(self, inputs: np.ndarray, target: np.ndarray) -> list[np.ndarray]:
-        """Gradient of the mean cross-entropy; targets of -1 don't count."""
+    def sides(self, h: np.ndarray, choices: tuple[np.ndarray, ...]) -> np.ndarray:
+        """How clearly the hidden states favour the sides to take; the logistic function makes it a probability."""
+        at, vector, lean, side = choices
+        return side * (lean + np.einsum("ij,ij->i", h[at], self.nodes[vector]))
+
+    def gradient(self, inputs: np.ndarray, target: np.ndarray, choices: tuple[np.ndarray, ...] | None = None) -> list[np.ndarray]:
+        """Gradient of the mean cross-entropy; targets of -1 don't count.
+
+        ``target`` has classes; ``choices`` lead on to the subwords, by place in the flat targets.
+        """
         z, h, a, q, x = self.forward(inputs)
         flat = target.reshape(-1)
         used = flat >= 0
         z[np.flatnonzero(used), flat[used]] -= 1
         z *= (used / max(1, used.sum())).astype(np.float32)[:, None]
-        dh = (z @ self.out.T).reshape(len(x), STEP, 2 * WIDTH)
+        dh, nodes = z @ self.out.T, np.zeros_like(self.nodes)
+        if choices is not None and len(choices[0]):
+            at, vector, _, side = choices
+            d = (-side / (1 + np.exp(np.minimum(self.sides(h, choices), 80))) / max(1, used.sum())).astype(np.float32)
+            for rows, changes, out in ((at, self.nodes[vector], dh), (vector, h[at], nodes)):
+                changes *= d[:, None]
+                places = rows[:, None] * (2 * WIDTH) + np.arange(2 * WIDTH)
+                out += np.bincount(places.reshape(-1), changes.reshape(-1), out.size).reshape(out.shape)
+        dh = dh.reshape(len(x), STEP, 2 * WIDTH)
         d_last, dc = dh[:, :, :WIDTH].copy(), dh[:, :, WIDTH:]
         da = np.matmul(dc, x.transpose(0, 2, 1))
         ds = a * (da - (da * a).sum(axis=2, keepdims=True))
@@ -208,17 +281,23 @@ class Attention:
         dx[:, WINDOW - STEP:] += d_last
         embed = np.stack([np.bincount(inputs.reshape(-1), dx[:, :, i].reshape(-1), len(self.embed))
                           for i in range(WIDTH)], axis=1)
-        return [embed, last.T @ dq.reshape(-1, WIDTH), near, h.T @ z, z.sum(axis=0)]
+        return [embed, last.T @ dq.reshape(-1, WIDTH), near, h.T @ z, z.sum(axis=0), nodes]
 
-    def trained(self, portions: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, batch: int = 128) -> Attention:
-        """One run of Adam over portions of windows and their targets, in their order."""
+    def trained(self, subwords: Subwords, portions: Iterable[tuple[np.ndarray, np.ndarray]], rate: float,
+                batch: int = 128) -> Attention:
+        """One run of Adam over portions of windows and the subword ids to predict, in their order."""
         parts = [p.astype(np.float32) for p in self.parts()]
         model, step = Attention(*parts), 0
         moment, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
         for inputs, target in portions:
             for start in range(0, len(inputs), batch):
                 step += 1
-                for p, m, s, g in zip(parts, moment, square, model.gradient(inputs[start:start + batch], target[start:start + batch])):
+                ids = target[start:start + batch].reshape(-1)
+                used = np.flatnonzero(ids >= 0)
+                at, *others = subwords.choices(ids[used])
+                gradient = model.gradient(inputs[start:start + batch], np.where(ids >= 0, subwords.group[ids], -1),
+                                          (used[at], *others))
+                for p, m, s, g in zip(parts, moment, square, gradient):
                     m += 0.1 * (g - m)
                     s += 0.01 * (g * g - s)
                     p -= (rate / (1 - 0.9 ** step)) * m / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
@@ -230,11 +309,14 @@ class Attention:
         inputs, target = (np.concatenate([m[i] for m in made]) for i in (0, 1))
         each = []
         for start in range(0, len(inputs), chunk):
-            probability = self.forward(inputs[start:start + chunk])[0]
+            probability, h, *_ = self.forward(inputs[start:start + chunk])
             ids = target[start:start + chunk].reshape(-1)
             at = np.flatnonzero(ids >= 0)
             ids = ids[at]
-            value = np.log10(np.maximum(probability[at, subwords.group[ids]], 1e-30)) + subwords.within[ids]
+            value = np.log10(np.maximum(probability[at, subwords.group[ids]], 1e-30))
+            choices = subwords.choices(ids)
+            sides = np.logaddexp(0, -self.sides(h[at], choices))
+            value = value - np.bincount(choices[0], sides, len(ids)) / np.log(10)
             # A piece without an id is spelled out, each byte being as likely as any.
             each.append(value - (ids == subwords.rare) * SPELLED)
         return np.split(np.concatenate(each), np.cumsum([len(ids) for ids in texts[:-1]]))
@@ -302,14 +384,14 @@ def subwords(counts: DataFrame) -> tuple[Subwords, np.ndarray]:
 
 
 def shuffled_windows(known: Subwords, texts: Iterable[np.ndarray], passes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of texts, given by their subword ids, and their targets; mixed within portions, each passed over ``passes`` times."""
+    """Windows of texts, given by their subword ids, and the ids to predict; mixed within portions, each passed over ``passes`` times."""
     rng, made, size = np.random.default_rng(0), [], 0
 
     def portion() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         inputs, ids = (np.concatenate([m[i] for m in made]) for i in (0, 1))
         for _ in range(passes):
             order = rng.permutation(len(inputs))
-            yield inputs[order], np.where(ids >= 0, known.group[ids], -1)[order]
+            yield inputs[order], ids[order]
 
     for ids in texts:
         made.append(known.windows(ids))
@@ -326,7 +408,7 @@ def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Atten
 
     In each round every task starts from the same model and goes over its own
     documents; the next round starts from the mean of their results, which is
-    taken number by number in Spark.
+    taken block by block in Spark.
     """
     spark = docs.sparkSession
 
@@ -349,13 +431,17 @@ def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Atten
             if first is None:
                 return
             own = (ids for batch in chain([first], batches) for ids in batch["ids"])
-            new = current.trained(shuffled_windows(known.value, own, passes), rate)
+            new = current.trained(known.value, shuffled_windows(known.value, own, passes), rate)
             flat = np.concatenate([p.reshape(-1) for p in new.parts()])
-            yield pd.DataFrame({"place": np.arange(len(flat)), "value": flat.astype(float)})
+            blocks = np.array_split(flat, len(flat) // 1024)
+            yield pd.DataFrame({"place": np.arange(len(blocks)), "value": blocks})
+
+        def mean(rows: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"place": rows["place"].iloc[:1], "value": [np.mean(np.stack(rows["value"]), axis=0)]})
 
-        means = (texts.repartition(shards).mapInPandas(fitted, "place int, value double")
-                 .groupBy("place").agg(F.avg("value").alias("value")).toPandas())
-        model = Attention.of(means.sort_values("place")["value"].to_numpy(), model)
+        means = (texts.repartition(shards).mapInPandas(fitted, "place int, value array<float>")
+                 .groupBy("place").applyInPandas(mean, "place int, value array<float>").toPandas())
+        model = Attention.of(np.concatenate(means.sort_values("place")["value"].to_list()), model)
     return model
 
 

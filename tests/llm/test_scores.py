@@ -10,6 +10,7 @@ import pytest
 
 from carelens.llm import attention_lm as lm
 from carelens.llm import toxicity
+from carelens.llm.text import read_documents
 
 
 def test_baseline_matches_the_formula(docs, rows, empty):
@@ -30,13 +31,17 @@ def test_gradient_matches_differences():
     rng = np.random.default_rng(1)
     model = lm.Attention.new(np.ones(lm.CLASSES))
     inputs, target = rng.integers(0, 40, (3, lm.WINDOW)), rng.integers(-1, lm.CLASSES, (3, lm.STEP))
+    used = np.flatnonzero(target.reshape(-1) >= 0)
+    model.nodes = rng.normal(0, 0.3, model.nodes.shape).astype(np.float32)
+    choices = (rng.choice(used, 90), rng.integers(0, 40, 90), rng.normal(0, 1, 90), rng.choice([-1, 1], 90))
 
     def loss():
-        p = model.forward(inputs)[0].astype(float)
+        p, h, *_ = model.forward(inputs)
         t = target.reshape(-1)
-        return -np.log(p[np.flatnonzero(t >= 0), t[t >= 0]]).mean()
+        sides = np.logaddexp(0, -model.sides(h, choices)).sum() / len(used)
+        return -np.log(p.astype(float)[used, t[used]]).mean() + sides
 
-    for part, grad in zip(model.parts(), model.gradient(inputs, target)):
+    for part, grad in zip(model.parts(), model.gradient(inputs, target, choices)):
         for _ in range(4):
             at = tuple(rng.integers(0, min(n, 40)) for n in part.shape)
             kept = part[at]
@@ -61,6 +66,33 @@ def test_every_subword_is_scored_once_and_later_ones_do_not_matter():
     assert steps[-1] == pytest.approx(whole) and all(b < a for a, b in zip(steps, steps[1:]))
 
 
+def test_trees_share_out_their_class():
+    words = [b"w%d" % i for i in range(900)]
+    known = lm.Subwords(words, np.arange(902, 2, -1), np.array([1, 2, 1 << 24 | 5]), np.array([4, 3, 2]), 1)
+    ids = np.arange(len(known.group))
+    at, _, lean, side = known.choices(ids)
+    share = np.exp(-np.bincount(at, np.logaddexp(0, -side * lean), len(ids)))
+    assert np.bincount(known.group, share)[np.unique(known.group)] == pytest.approx(1, abs=1e-4)
+    first, second = np.flatnonzero(known.group == known.group[500])[:2]
+    assert share[first] / share[second] == pytest.approx((902 - first) / (902 - second), rel=1e-3)
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    # Invented sentences: which word with m follows depends on the word before it.
+    rng = random.Random(4)
+    pairs = [(f"k{i}", f"m{i}") for i in range(100)]
+    rows = [(i, " ".join(w for pair in rng.choices(pairs, k=100) for w in pair)) for i in range(300)]
+    got = [r for r in lm.score(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r["held_out"]]
+    assert len(got) > 20 and all(r["score"] > 0.8 * r["base_score"] for r in got)
+
+
+@pytest.mark.xfail(strict=True, reason="the baseline gives each unseen word the same share, the model has to spell it")
+def test_model_beats_the_word_baseline_on_held_out_documents(spark, sf001):
+    held = [r for r in lm.score(read_documents(spark, sf001)).collect() if r["held_out"]]
+    score, base, n = (sum(r[c] for r in held) for c in ("score", "base_score", "n_tokens"))
+    assert score / n > base / n
+
+
 def test_every_document_trains_the_model(spark):
     # Invented words, one for each document.
     df = spark.createDataFrame([(i, f"w{i} " * 40) for i in range(12)], "doc_id long, text string")
