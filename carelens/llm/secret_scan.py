@@ -3,7 +3,8 @@
 Known formats are found by pattern.  Secrets without a known format are found
 by how random they look: a window slides over each candidate string, and a
 candidate is reported when some window's Shannon entropy reaches the threshold
-of its character class.  Strings on the allow-list are never reported that way.
+of its character class.  The allow-list takes path segments out of a candidate;
+what is left must look random by itself.
 """
 
 from __future__ import annotations
@@ -45,10 +46,14 @@ ENTROPY = "entropy"
 CLASSES = (
     CharClass("0-9A-F", ("[0-9]", "[A-F]"), 24, 3.0),
     CharClass("A-Za-z0-9+/_=-", ("[0-9]", "[a-z]", "[A-Z]"), 20, 3.6),
+    # Base 36; a long word with a number behind it has its digits in one place.
+    CharClass("0-9a-z", ("[0-9][0-9a-z]*[a-z][0-9a-z]*[0-9]", "[g-z]"), 20, 3.5),
+    # Base 32, such as the seeds of one-time passwords, which often have 16 characters.
+    CharClass("0-9A-Z", ("[0-9]", "[G-Z]"), 16, 3.2),
 )
 # Strings that look random but are no secrets: documentation placeholders,
-# alphabets, and sub-resource integrity digests.
-ALLOWED = (r"(?i)example|placeholder|changeme|your[_-]", r"(?i)abcdefgh|01234567", r"^sha(256|384|512)-")
+# alphabets, and sub-resource integrity digests (to their end, as they may have slashes).
+ALLOWED = (r"(?i)example|placeholder|changeme|your[_-]", r"(?i)abcdefgh|01234567", r"^sha(256|384|512)-.*")
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -124,11 +129,15 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     known = F.sort_array(F.concat(*(labelled(matching(k), rank, k.name) for rank, k in enumerate(KINDS))))
 
+    listed = f"[^/]*(?:{'|'.join(f'(?:{a})' for a in allowed)})[^/]*"
+
     def random(c: CharClass) -> Column:
         def looks_random(s: Column) -> Column:
-            wanted = reduce(Column.__and__, (s["value"].rlike(need) for need in c.needs))
-            listed = reduce(Column.__or__, (s["value"].rlike(a) for a in allowed), F.lit(False))
-            return F.when(wanted & ~listed, window_entropy(s["value"], c.window) >= c.bits).otherwise(False)
+            def fits(part: Column) -> Column:
+                wanted = reduce(Column.__and__, (part.rlike(need) for need in c.needs))
+                return F.when(wanted & (F.length(part) >= c.window), window_entropy(part, c.window) >= c.bits).otherwise(False)
+
+            return F.exists(F.split(s["value"], listed, -1) if allowed else F.array(s["value"]), fits)
 
         # Runs that lack a needed character are dropped before their positions
         # are worked out; almost every text has only such runs.
@@ -138,7 +147,9 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     df = packed(docs, known=known, random=F.sort_array(F.array_distinct(F.concat(
         *(labelled(random(c), len(KINDS), ENTROPY) for c in CLASSES)))))
-    fresh = F.filter("random", lambda r: ~F.exists("known", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    # Of candidates within each other, the longest is reported.
+    fresh = F.filter("random", lambda r: ~F.exists("known", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))
+                     & ~F.exists("random", lambda o: (o["start"] <= r["start"]) & (r["end"] <= o["end"]) & (o != r)))
     return df.select("doc", "known", F.sort_array(F.concat("known", fresh)).alias("spans"))
 
 

@@ -72,6 +72,15 @@ def test_random_strings_are_reported_and_allowed_ones_are_not(spark):
     assert got == {0: "entropy:4:24", 1: "", 2: "", 3: ""}
 
 
+def test_random_strings_of_one_case_and_in_paths_are_reported(spark):
+    # Invented strings without any use.
+    texts = ["key k3x9q0vz7m2pw8rt5yb1 end", "seed JBX7WY3DPK5HQZ2N end", "at /example/q7Rz0PvL2mXc9TkB4wYs",
+             "internationalisations2024 INTERNATIONALISATION", "sha256-q7Rz0PvL2mXc9/TkB4wYsq7Rz0PvL2mXc9TkB4wYs="]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["s"] for r in secret_scan.scan_secrets(df).select("doc.doc_id", secret_scan.joined("spans").alias("s")).collect()}
+    assert got == {0: "entropy:4:24", 1: "entropy:5:21", 2: "entropy:3:32", 3: "", 4: ""}
+
+
 def test_window_entropy_matches_the_definition(spark):
     from math import log2
     text = "aabbccddeeffgghhiijjkkllaaaaaaaaab"
