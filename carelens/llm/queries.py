@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import attention_lm, bpe, line_dedup, mixing, quality, secret_scan, simhash, sketch, token_counts, toxicity
+from carelens.llm import attention_lm, bpe, importance, line_dedup, mixing, quality, secret_scan, simhash, sketch
+from carelens.llm import substring_dedup, token_counts, toxicity
 from carelens.llm.text import read_documents
 
 
@@ -77,3 +78,17 @@ def token_totals(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
     counted = token_counts.count_tokens(read_documents(spark, base_dir), _file("piece_bpe_32k.model", tokenizer_dir))
     return counted.select("doc.doc_id", F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long").alias("n_bytes"),
                           "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def deduplicated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document occur earlier in passages of 20 words, and a digest of the others."""
+    kept = substring_dedup.drop_repeated_passages(read_documents(spark, base_dir), width=20)
+    gone = F.aggregate("removed", F.lit(0), lambda n, r: n + r["end"] - r["start"])
+    return kept.select("doc.doc_id", "n_words", gone.cast("long").alias("n_removed"),
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's resemblance to the benchmark texts, and its rank in a sample of 5 % drawn by it."""
+    target = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    return importance.resample(read_documents(spark, base_dir), target, percent=5, min_words=20, seed=42)

@@ -23,7 +23,7 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     Working columns then never clash with the columns a caller brings along,
     whatever their names.
     """
-    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
+    return docs.select(F.struct("*").alias("doc"),
                        *(c.alias(name) for name, c in columns.items()))
 
 
