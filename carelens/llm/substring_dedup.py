@@ -28,7 +28,7 @@ from carelens.session import checkpoint_dir
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 # Characters of text whose windows are compared at once, and whose windows a bucket receives.
-PORTION, BUCKET = 6_000_000, 12_000_000
+PORTION, BUCKET = 2_000_000, 12_000_000
 # Removal intervals are broadcast up to this estimated size; beyond it the texts are shuffled.
 BROADCAST_BYTES = 64 << 20
 # Stands for a null id, which comes before all others.
@@ -96,11 +96,10 @@ def dealt_windows(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for rows in _portions(batches):
-            texts = [text.encode().split() for text in rows["text"]]
+            texts = [np.array([*map(known.__getitem__, text.encode().split())], np.uint64) for text in rows["text"]]
             sizes = np.array([len(words) for words in texts], np.int64)
             first = np.cumsum(sizes) - sizes
-            words = np.concatenate([np.fromiter(map(known.__getitem__, t), np.uint64, len(t)) for t in texts])
-            hashes = window_hashes(words, width)
+            hashes = window_hashes(np.concatenate(texts), width)
             # A window must end within its document.
             place = np.flatnonzero(np.arange(len(hashes)) + width <= np.repeat(first + sizes, sizes)[:len(hashes)])
             hashes = hashes[place]
