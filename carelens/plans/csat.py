@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions import rules
 from carelens.functions.text import country_from_entity, split_attributes
-from carelens.operators import distinct_flag_counts
+from carelens.operators import distinct_flag_counts, latest_per_key
 from carelens.plans.sessions import with_reasons
 from carelens.sources import ReportStore, Tables
 from carelens.window import CSAT_ATTRIBUTES_WINDOW, REPORT_WINDOW, DateWindow
@@ -90,3 +90,33 @@ def csat_attribute_frequency(spark: SparkSession, base_dir: str, window: DateWin
         pieces, ["created_date", "survey_type", "attribute"], "response_id",
         {"positive": rules.csat_positive(), "valid": rules.csat_valid()}, distinct_name="responses")
     return counted.select("created_date", "survey_type", "attribute", "responses", "positive", "valid")
+
+
+def queue_band(seconds: Column) -> Column:
+    """Waiting time in seconds as one of four labelled bands; NULL stays NULL."""
+    return (F.when(seconds < 30, "1. under 30").when(seconds < 60, "2. 30 to 59")
+            .when(seconds < 120, "3. 60 to 119").when(seconds.isNotNull(), "4. 120 and over"))
+
+
+def build_csat_by_queue(responses: DataFrame, survey_contacts: DataFrame, agent_metrics: DataFrame,
+                        window: DateWindow) -> DataFrame:
+    """Satisfaction after a contact, by the agent's line of business and the time in the queue.
+
+    A contact's latest customer-service row counts; among equal times the one with
+    the longest queue, then the last line of business.  Surveys of contacts
+    without such a row form the group of two NULLs.
+    """
+    agents = latest_per_key(agent_metrics.where(F.col("service") == F.lit(rules.CUSTOMER)),
+                            ["contact_id"], ["created_at_Mvd", "queue_time", "lob"], carry=[])
+    asked = survey_contacts.where(F.col("contact_id").isNotNull()).distinct()
+    answers = (customer_responses(responses, window).select("response_id", "csat")
+               .join(asked, "response_id").join(agents, "contact_id", "left")
+               .withColumn("queue_band", queue_band(F.col("queue_time"))))
+    counted = daily_counts(answers, ["lob", "queue_band"])
+    return counted.select("lob", "queue_band", "valid", "positive_valid",
+                          F.try_divide("positive_valid", "valid").alias("csat_share"))
+
+
+def csat_by_queue(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return build_csat_by_queue(t.read("csat_responses"), t.read("survey_contacts"), t.read("agent_metrics"), window)

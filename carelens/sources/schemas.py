@@ -88,6 +88,13 @@ NAVIGATION_STEPS = _schema(
     ("contacts_created", T.ArrayType(_schema(("contact_id", S)), True)),
 )
 
+SURVEY_CONTACTS = _schema(("response_id", S), ("contact_id", S))
+
+ORDER_CONTEXT = _schema(
+    ("order_id", L), ("customer_id", L), ("partner_open_orders", L), ("distance_m", L),
+    ("promised_minutes", L), ("basket_items", L),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_facts": ORDER_FACTS,
     "partners": PARTNERS,
@@ -101,4 +108,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "agent_metrics": AGENT_METRICS,
     "resolutions": RESOLUTIONS,
     "navigation_steps": NAVIGATION_STEPS,
+    "survey_contacts": SURVEY_CONTACTS,
+    "order_context": ORDER_CONTEXT,
 }

@@ -1,7 +1,8 @@
 """The library's queries by name, for the tests."""
 
 from carelens import streaming
-from carelens.plans import audits, blocks, contacts, csat, failures, journeys, orders, overall, refresh, risk, sessions
+from carelens.plans import audits, blocks, contacts, csat, customers, failures, forecast, journeys, monitoring, orders
+from carelens.plans import overall, refresh, risk, sessions
 
 QUERIES = {
     "session_level": sessions.session_level,
@@ -10,6 +11,12 @@ QUERIES = {
     "fail_rate": failures.fail_rate,
     "fail_rate_periods": failures.fail_rate_periods,
     "overall_performance": overall.overall_performance,
+    "order_care_history": customers.order_care_history,
+    "reorder_after_rejection": customers.reorder_after_rejection,
+    "contact_volume_forecast": forecast.contact_volume_forecast,
+    "care_kpi_alerts": monitoring.care_kpi_alerts,
+    "report_reconciliation": monitoring.report_reconciliation,
+    "csat_by_queue": csat.csat_by_queue,
     "overall_orders": overall.overall_orders,
     "overall_sessions": overall.overall_sessions,
     "overall_csat": overall.overall_csat,
