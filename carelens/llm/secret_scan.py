@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ CLASSES = (
     CharClass("0-9A-F", ("[0-9]", "[A-F]"), 24, 3.0),
     CharClass("A-Za-z0-9+/_=-", ("[0-9]", "[a-z]", "[A-Z]"), 20, 3.6),
     # Base 36; a long word with a number behind it has its digits in one place.
-    CharClass("0-9a-z", ("[0-9][0-9a-z]*[a-z][0-9a-z]*[0-9]", "[g-z]"), 20, 3.5),
+    CharClass("0-9a-z", ("[0-9][a-z]+[0-9]", "[g-z]"), 20, 3.5),
     # Base 32, such as the seeds of one-time passwords, which often have 16 characters.
     CharClass("0-9A-Z", ("[0-9]", "[G-Z]"), 16, 3.2),
 )
@@ -83,29 +84,28 @@ def window_entropy(value: Column, window: int) -> Column:
 
     With counts c of the characters in the window, the entropy is
     log2(window) - sum(c * log2(c)) / window.  Moving on by one character
-    changes two counts, so only their two terms are replaced.
+    changes two counts, so only their two terms are replaced.  The string is cut
+    into characters once and only the window is carried along, so the time grows
+    with the string's length.  A string shorter than the window has none.
     """
-    def term(c: Column) -> Column:
-        return F.when(c > 1, c * F.log2(c)).otherwise(0.0)
+    term = [c * log2(c) if c else 0.0 for c in range(window + 1)]
+    gained = F.array(*(F.lit(b - a) for a, b in zip(term, term[1:])))
 
-    def count(part: Column, char: Column) -> Column:
-        return (F.length(part) - F.length(F.replace(part, char, F.lit("")))).cast("double")
+    def change(part: Column, char: Column) -> Column:
+        """What one more ``char`` adds to the sum; ``part`` has fewer than ``window`` characters."""
+        return F.get(gained, F.length(part) - F.length(F.replace(part, char, F.lit(""))))
 
-    def step(state: Column, i: Column) -> Column:
-        full = i > window
-        old, new = F.substring(value, i - window, F.lit(1)), F.substring(value, i, F.lit(1))
-        before = F.substring(value, i - window, F.lit(window))
-        n_old = count(before, old)
-        dropped = F.when(full, term(n_old - 1) - term(n_old)).otherwise(0.0)
-        held = F.substring(value, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        n_new = count(held, new)
-        total = state["total"] + dropped + term(n_new + 1) - term(n_new)
-        return F.struct(total.alias("total"), F.when(i >= window, F.least(state["least"], total))
-                        .otherwise(state["least"]).alias("least"))
+    def step(state: Column, char: Column) -> Column:
+        held = state["held"]
+        full = F.length(held) == window
+        kept = F.when(full, F.substring(held, 2, window)).otherwise(held)
+        lost = F.when(full, change(F.substring(held, 2, window), F.left(held, F.lit(1)))).otherwise(0.0)
+        return F.struct(F.concat(kept, char).alias("held"), (state["total"] - lost + change(kept, char)).alias("total"),
+                        F.when(full, F.least(state["least"], state["total"])).otherwise(state["least"]).alias("least"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    best = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s["least"])
-    return F.when(F.length(value) >= window, F.log2(F.lit(float(window))) - best / window)
+    start = F.struct(F.lit("").alias("held"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+    best = F.aggregate(F.split(value, ""), start, step, lambda s: F.least(s["least"], s["total"]))
+    return F.when(F.length(value) >= window, log2(window) - best / window)
 
 
 def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -129,7 +129,8 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     known = F.sort_array(F.concat(*(labelled(matching(k), rank, k.name) for rank, k in enumerate(KINDS))))
 
-    listed = f"[^/]*(?:{'|'.join(f'(?:{a})' for a in allowed)})[^/]*"
+    # From the start of a path segment only, or a long one would be searched from each of its characters.
+    listed = f"(?<![^/])[^/]*(?:{'|'.join(f'(?:{a})' for a in allowed)})[^/]*"
 
     def random(c: CharClass) -> Column:
         def looks_random(s: Column) -> Column:

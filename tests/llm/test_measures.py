@@ -1,6 +1,8 @@
 """Quality rules, secret scans and mixing against plain Python versions."""
 
+import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -89,6 +91,19 @@ def test_window_entropy_matches_the_definition(spark):
     assert got == pytest.approx(max(-sum(c / 8 * log2(c / 8) for c in w.values()) for w in windows))
 
 
+def test_scan_time_grows_with_the_length_of_a_random_run(spark):
+    # Invented strings without any use; a scan that grows with the square of their length would take hours.
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-"
+    rng, n = random.Random(6), 1_000_000
+    texts = ["".join(rng.choices(letters, k=n)), "".join(rng.choices("0123456789", k=n)), "aB3" * (n // 3),
+             "".join(rng.choices("0123456789", k=n)) + "g" * n]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    got = {r["doc_id"]: r["s"] for r in secret_scan.scan_secrets(df).select("doc.doc_id", secret_scan.joined("spans").alias("s")).collect()}
+    assert got == {0: f"entropy:0:{n}", 1: f"hex:0:{n}", 2: "", 3: f"hex:0:{n}"}
+    assert time.monotonic() - began < 120
+
+
 def plain_targets(sizes, weights, cap):
     """Reshare the excess of full sources until none is above its cap."""
     total, full = sum(sizes.values()), {}
