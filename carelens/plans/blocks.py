@@ -20,7 +20,7 @@ from carelens.functions.time import (
     instant_epoch_second, iso_week_start, local_date, month_start, utc_date, utc_wallclock,
     wallclock_epoch_second,
 )
-from carelens.operators import union_padded
+from carelens.operators import left_join_spreading_nulls, union_padded
 from carelens.plans import csat as csat_plans
 from carelens.plans import orders as order_plans
 from carelens.plans import sessions as session_plans
@@ -182,7 +182,7 @@ def join_string_cast_key(spark: SparkSession, base_dir: str, window: DateWindow
     s = session_plans.customer_sessions(t.read("help_sessions"), window).select("session_id", "order_id")
     o = t.read("order_facts").where(window.padded().contains("registered_date")).select(
         F.col("order_id").alias("matched_order_id"), order_text("order_id").alias("order_text"))
-    return s.join(o, F.col("order_id") == F.col("order_text"), "left").drop("order_text")
+    return left_join_spreading_nulls(s, o, "order_id", "order_text", "session_id").drop("order_text")
 
 
 def join_safe_cast_key(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:

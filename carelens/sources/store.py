@@ -1,31 +1,17 @@
-"""The report store: date-partitioned Parquet tables published atomically.
+"""Report tables: Spark's partitioned Parquet folders, replaced as a whole or by partition.
 
-Each publish writes a new, immutable *run* folder and, only after every task
-of the write has committed, a small commit record.  Readers see committed runs
-only, so a job that fails half-way leaves the previous table readable, and a
-rerun of the same job simply publishes the same content again.  Nothing is
-deleted: superseded runs stay on disk until an operator expires them.
-
-Two publish modes exist:
-
-* ``replace``: the run is the whole table.  Dates outside the new run vanish,
-  which is how a report rebuild for a date window behaves.
-* ``partitions``: the run replaces only the partition values it *owns* (for
-  example the days of a look-back window, or the hash buckets touched by a
-  micro-batch).  Every other partition keeps its previous content.
-
-A table is read by taking, for every partition value, the newest committed run
-that owns it, back to the newest ``replace`` run.  The ownership lists live in
-the commit records, so this resolution happens in metadata and turns into
-partition filters that prune the Parquet scan.
+A rebuild writes a new folder and then puts a small record into it.  Readers take
+the newest folder that has a record, so a job that fails half-way leaves the
+previous table readable.  Single partitions are replaced in place by Spark's
+dynamic partition overwrite.
 
 Layout under ``root``::
 
-    <table>/runs/<run_id>/<partition_col>=<value>/part-*.parquet
-    <table>/_commits/<run_id>/part-*.json
+    <table>/<version>/<partition column>=<value>/part-*.parquet
+    <table>/<version>/_about.json
 
-Run ids start with the commit clock in nanoseconds, so their text order is the
-publish order.
+Versions start with the clock in nanoseconds, so their text order is the order
+in which they were written.  ``expire`` frees the replaced ones.
 """
 
 from __future__ import annotations
@@ -34,45 +20,27 @@ import hashlib
 import json
 import time
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from carelens.session import checkpoint_dir
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("table", T.StringType()),
-    T.StructField("mode", T.StringType()),
-    T.StructField("partition_col", T.StringType()),
-    T.StructField("owned", T.ArrayType(T.StringType())),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("columns", T.ArrayType(T.StringType())),
-    T.StructField("rows", T.LongType()),
-    T.StructField("min_value", T.StringType()),
-    T.StructField("max_value", T.StringType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("committed_at", T.DoubleType()),
-])
+RECORD = "_about.json"
+# Folders that this process has written; only these may be deleted.
+_written: set[str] = set()
 
 
 @dataclass(frozen=True)
-class Commit:
-    run_id: str
-    table: str
-    mode: str
-    partition_col: str | None
-    owned: tuple[str, ...]
+class Version:
+    """One written state of a table."""
+
+    path: str
     schema_json: str
-    columns: tuple[str, ...]
-    rows: int
-    min_value: str | None
-    max_value: str | None
+    partition_col: str | None
     tag: str | None
 
     @property
@@ -80,16 +48,14 @@ class Commit:
         return T.StructType.fromJson(json.loads(self.schema_json))
 
 
-def _new_run_id() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-
-
 class ReportStore:
-    """Atomic, versioned Parquet tables under one root folder."""
+    """Replaceable Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._java = spark.sparkContext._jvm
+        self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, base_dir: str, namespace: str = "reports") -> "ReportStore":
@@ -102,129 +68,115 @@ class ReportStore:
         key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
         return cls(spark, f"{checkpoint_dir(spark)}/carelens/{namespace}/{key}")
 
-    def table_path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    # -- commits ---------------------------------------------------------
-    def commits(self, table: str) -> list[Commit]:
-        """Committed runs of ``table``, oldest first (a small metadata read)."""
-        try:
-            rows = (self.spark.read.schema(COMMIT_SCHEMA)
-                    .json(f"{self.table_path(table)}/_commits/*")
-                    .collect())
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        commits = [Commit(r.run_id, r.table, r.mode, r.partition_col, tuple(r.owned or ()),
-                          r.schema_json, tuple(r.columns or ()), r.rows, r.min_value,
-                          r.max_value, r.tag) for r in rows if r.run_id]
-        return sorted(commits, key=lambda c: c.run_id)
-
-    def latest(self, table: str) -> Commit | None:
-        commits = self.commits(table)
-        return commits[-1] if commits else None
+    def _path(self, path: str):
+        return self._java.org.apache.hadoop.fs.Path(path)
+
+    def _names(self, path: str) -> list[str]:
+        """Names of the entries of a folder, sorted; none if there is no such folder."""
+        folder = self._path(path)
+        return sorted(f.getPath().getName() for f in self._files.listStatus(folder)) if self._files.exists(folder) else []
+
+    # -- versions --------------------------------------------------------
+    def versions(self, table: str) -> list[Version]:
+        """Complete versions of ``table`` that are still stored, oldest first."""
+        found = []
+        for name in self._names(f"{self.root}/{table}"):
+            record = self._path(f"{self.root}/{table}/{name}/{RECORD}")
+            if self._files.exists(record):
+                stream = self._files.open(record)
+                about = json.loads(self._java.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+                stream.close()
+                found.append(Version(f"{self.root}/{table}/{name}", **about))
+        return found
+
+    def latest(self, table: str) -> Version | None:
+        return next(reversed(self.versions(table)), None)
 
     def exists(self, table: str) -> bool:
         return self.latest(table) is not None
 
-    def find(self, table: str, tag: str) -> Commit | None:
-        for commit in reversed(self.commits(table)):
-            if commit.tag == tag:
-                return commit
-        return None
+    # -- write -----------------------------------------------------------
+    def _write(self, df: DataFrame, path: str, partition_col: str | None, sort_cols: Sequence[str], **options: str) -> None:
+        """Write rows gathered by partition value and sorted by the cluster columns within each task.
+
+        Adaptive execution sizes the tasks: small days share one, and a day beyond
+        the advisory partition size is written by several.  Readers that filter on
+        the cluster columns skip row groups by their statistics.
+        """
+        layout = ([partition_col] if partition_col else []) + list(sort_cols)
+        if layout:
+            df = (df.hint("rebalance", partition_col) if partition_col else df.hint("rebalance")).sortWithinPartitions(*layout)
+        writer = df.write.mode("overwrite" if options else "errorifexists").options(**options)
+        (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
 
-    # -- publish ---------------------------------------------------------
     def publish(self, table: str, df: DataFrame, partition_col: str | None = None,
-                sort_cols: Sequence[str] = (), mode: str = "replace",
-                owned: Iterable[str] | None = None, tag: str | None = None,
-                with_stats: bool = False) -> Commit:
-        """Write ``df`` as a new run of ``table`` and commit it.
-
-        With ``with_stats`` the commit records the run's row count and the
-        range of its partition column, read back from the written files.
-
-        Rows are gathered by partition value and sorted by the cluster columns
-        within each task.  Adaptive execution sizes the tasks: small days share
-        one, and a day beyond the advisory partition size is written by several.
-        Readers that filter on the cluster columns skip row groups by their
-        statistics.
+                sort_cols: Sequence[str] = (), tag: str | None = None) -> Version:
+        """Replace ``table`` by ``df``: dates that it doesn't have are gone."""
+        version = Version(f"{self.root}/{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}", df.schema.json(), partition_col, tag)
+        _written.add(version.path)
+        self._write(df, version.path, partition_col, sort_cols)
+        about = {"schema_json": version.schema_json, "partition_col": partition_col, "tag": tag}
+        # A reader never sees half a record, as it gets its name only when it is complete.
+        part = self._path(f"{version.path}/{RECORD}.part")
+        stream = self._files.create(part)
+        stream.write(bytearray(json.dumps(about).encode()))
+        stream.close()
+        self._files.rename(part, self._path(f"{version.path}/{RECORD}"))
+        return version
+
+    def replace_partitions(self, table: str, df: DataFrame, values: Iterable[str], sort_cols: Sequence[str] = ()) -> Version:
+        """Replace the partitions ``values`` of a table by the rows of ``df``, which has no others.
+
+        All other partitions stay as they are.  A partition that has no rows any
+        more can't be overwritten, so in that case the table is published anew.
+        After a failure some partitions may be new and others old; the same call
+        again completes them.
         """
-        if mode not in ("replace", "partitions"):
-            raise ValueError(f"unknown publish mode {mode!r}")
-        if mode == "partitions" and (partition_col is None or owned is None):
-            raise ValueError("partition publishes need a partition column and owned values")
-        run_id = _new_run_id()
-        run_path = f"{self.table_path(table)}/runs/{run_id}"
-        columns = list(df.columns)
-        layout_cols = ([partition_col] if partition_col else []) + list(sort_cols)
-        out = df
-        if layout_cols:
-            gathered = out.hint("rebalance", partition_col) if partition_col else out.hint("rebalance")
-            out = gathered.sortWithinPartitions(*layout_cols)
-        writer = out.write.mode("errorifexists")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(run_path)
-        rows, lo, hi = None, None, None
-        if with_stats:
-            written = self.spark.read.schema(df.schema).parquet(run_path)
-            stats = [F.count(F.lit(1)).alias("n")]
-            if partition_col:
-                stats += [F.min(partition_col).cast("string").alias("lo"),
-                          F.max(partition_col).cast("string").alias("hi")]
-            observed = written.agg(*stats).first()
-            rows = int(observed["n"])
-            if partition_col:
-                lo, hi = observed["lo"], observed["hi"]
-
-        record = {
-            "run_id": run_id, "table": table, "mode": mode, "partition_col": partition_col,
-            "owned": sorted(set(owned)) if owned is not None else None,
-            "schema_json": df.schema.json(), "columns": columns, "rows": rows,
-            "min_value": lo, "max_value": hi, "tag": tag, "committed_at": time.time(),
-        }
-        (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.table_path(table)}/_commits/{run_id}"))
-        return Commit(run_id, table, mode, partition_col, tuple(record["owned"] or ()),
-                      record["schema_json"], tuple(columns), rows, lo, hi, tag)
+        current = self.latest(table)
+        if current is None:
+            raise FileNotFoundError(f"table {table!r} has not been published under {self.root}")
+        checkpoint_dir(self.spark)
+        col, values = current.partition_col, set(map(str, values))
+        rows = df.select(*current.schema.names).checkpoint()
+        filled = {r[0] for r in rows.select(F.col(col).cast("string")).distinct().collect()}
+        stored = {name.partition("=")[2] for name in self._names(current.path)}
+        if (values & stored) - filled:
+            others = self.read_run(current).where(F.col(col).isNull() | ~F.col(col).cast("string").isin(*values))
+            return self.publish(table, others.unionByName(rows), col, sort_cols, current.tag)
+        self._write(rows, current.path, col, sort_cols, partitionOverwriteMode="dynamic")
+        return current
 
     # -- read ------------------------------------------------------------
-    def read_run(self, commit: Commit) -> DataFrame:
-        """The content of one committed run, columns in their published order.
-
-        For a ``replace`` run this is the whole table as of that commit.
-        """
-        return (self.spark.read.schema(commit.schema)
-                .parquet(f"{self.table_path(commit.table)}/runs/{commit.run_id}")
-                .select(*commit.columns))
+    def read_run(self, version: Version) -> DataFrame:
+        """The rows of one version, columns in their published order."""
+        return self.spark.read.schema(version.schema).parquet(version.path).select(*version.schema.names)
 
     def read(self, table: str) -> DataFrame:
         """The current content of ``table``, columns in their published order."""
-        commits = self.commits(table)
-        if not commits:
-            raise FileNotFoundError(f"table {table!r} has no committed run under {self.root}")
-        base = max(i for i, c in enumerate(commits) if c.mode == "replace") \
-            if any(c.mode == "replace" for c in commits) else 0
-        live = commits[base:]
-        newest = live[-1]
-        parts: list[DataFrame] = []
-        taken: set[str] = set()
-        # Newest first: a run contributes the partition values no newer run owns.
-        for commit in reversed(live):
-            df = self.spark.read.schema(commit.schema).parquet(
-                f"{self.table_path(table)}/runs/{commit.run_id}")
-            col = commit.partition_col
-            if commit.mode == "partitions":
-                keep = sorted(set(commit.owned) - taken)
-                taken |= set(commit.owned)
-                if not keep:
-                    continue
-                df = df.where(F.col(col).cast("string").isin(keep))
-            elif taken:
-                # No run can own the NULL partition, so its rows stay.
-                df = df.where(F.col(col).isNull() | ~F.col(col).cast("string").isin(sorted(taken)))
-            parts.append(df.select(*newest.columns))
-        if not parts:
-            return self.spark.createDataFrame([], newest.schema).select(*newest.columns)
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        current = self.latest(table)
+        if current is None:
+            raise FileNotFoundError(f"table {table!r} has not been published under {self.root}")
+        return self.read_run(current)
+
+    # -- free ------------------------------------------------------------
+    def expire(self, table: str) -> list[str]:
+        """Delete replaced versions of ``table`` that this process wrote; returns the others' folders.
+
+        Versions of earlier processes are left for an operator to remove.  So is a
+        version that is newer than the current one, which another job may be writing.
+        """
+        current, left = self.latest(table), []
+        for name in self._names(f"{self.root}/{table}"):
+            path = f"{self.root}/{table}/{name}"
+            if current is None or path >= current.path:
+                continue
+            if path in _written:
+                self._files.delete(self._path(path), True)
+                _written.discard(path)
+            else:
+                left.append(path)
+        return left
+
+    def stored_rows(self, table: str) -> int:
+        """Rows in all data files that are stored for ``table``, current or not."""
+        return sum(self.read_run(v).count() for v in self.versions(table))

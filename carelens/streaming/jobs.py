@@ -112,32 +112,30 @@ def _merge_notifications(store: ReportStore, table: str):
 
     Commands were de-duplicated by the stream, so per order the counts add
     up and the latest notification is the maximum of the old and new one.
-    Only the hash buckets the batch touches are read and rewritten.
+    Only the hash buckets the batch touches are read and rewritten.  Each bucket
+    remembers its last batch, so a batch that is replayed after a failure is
+    added only to the buckets that it had not reached.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_order = batch.groupBy("order_id_num").agg(
-            F.max(F.struct("timestamp", "customer_issue")).alias("last"),
-            F.count(F.lit(1)).alias("notifications"))
-        incoming = per_order.select(
-            "order_id_num", F.col("last.timestamp").alias("last_timestamp"),
-            F.col("last.customer_issue").alias("customer_issue"), "notifications",
-            _bucket().alias("bucket"))
-        touched = [str(r.bucket) for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if store.exists(table):
-            current = store.read(table).where(F.col("bucket").cast("string").isin(touched))
-            both = current.unionByName(incoming)
-            merged = both.groupBy("order_id_num").agg(
+        incoming = batch.select("order_id_num", F.col("timestamp").alias("last_timestamp"), "customer_issue",
+                                F.lit(1).cast("long").alias("notifications"), _bucket().alias("bucket"))
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("order_id_num", "bucket").agg(
                 F.max(F.struct("last_timestamp", "customer_issue")).alias("last"),
-                F.sum("notifications").cast("long").alias("notifications"))
-            merged = merged.select("order_id_num", F.col("last.last_timestamp").alias("last_timestamp"),
-                                   F.col("last.customer_issue").alias("customer_issue"), "notifications",
-                                   _bucket().alias("bucket"))
-            store.publish(table, merged, partition_col="bucket", mode="partitions", owned=touched,
-                          tag=batch_tag(batch_id))
-        else:
-            store.publish(table, incoming, partition_col="bucket", tag=batch_tag(batch_id))
+                F.sum("notifications").alias("notifications")).select(
+                "order_id_num", "last.last_timestamp", "last.customer_issue", "notifications", "bucket",
+                F.lit(batch_id).cast("long").alias("batch"))
+
+        if not store.exists(table):
+            store.publish(table, merged(incoming), partition_col="bucket")
+            return
+        current = store.read(table)
+        reached = [r.bucket for r in current.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
+        touched = [r.bucket for r in incoming.select("bucket").distinct().collect() if r.bucket not in reached]
+        if touched:
+            both = current.drop("batch").unionByName(incoming).where(F.col("bucket").isin(*touched))
+            store.replace_partitions(table, merged(both), touched)
     return once_per_batch(store, table, apply)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.session import checkpoint_dir
 from carelens.sources import ReportStore
 
-STATE_LAYOUT_VERSION = "v1"
+STATE_LAYOUT_VERSION = "v2"
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,8 @@ def once_per_batch(store: ReportStore, table: str, apply: Callable[[DataFrame, i
     same id; if its publish already committed, the replay is skipped.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        if store.find(table, batch_tag(batch_id)) is not None:
+        written = store.latest(table)
+        if written is not None and written.tag == batch_tag(batch_id):
             return
         # The batch is read more than once; keep it so the stateful part of
         # the micro-batch is not evaluated twice.

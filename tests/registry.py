@@ -65,6 +65,7 @@ QUERIES = {
     "order_key_match_audit": audits.order_key_match_audit,
     "reason_code_coverage": audits.reason_code_coverage,
     "refresh_all_reports": refresh.refresh_all_reports,
+    "expire_replaced_reports": refresh.expire_replaced_reports,
     "fail_rate_daily_upsert": refresh.fail_rate_daily_upsert,
     "failure_state_merge": refresh.failure_state_merge,
     "notification_stream_latest": streaming.notification_stream_latest,

@@ -37,16 +37,16 @@ def test_refresh_all_reports_resumes_after_a_stop(spark, store, monkeypatch):
     monkeypatch.setattr(failures, "build_fail_rate", stop)
     with pytest.raises(RuntimeError):
         refresh.refresh_all_reports(spark, base, window, store)
-    built = {name: len(store.commits(name)) for name in ("session_level", "contact_performance", "csat_attributes")}
+    built = {name: len(store.versions(name)) for name in ("session_level", "contact_performance", "csat_attributes")}
     assert built == {"session_level": 1, "contact_performance": 1, "csat_attributes": 1}
     assert not store.exists("fail_rate")
     monkeypatch.setattr(failures, "build_fail_rate", real)
     resumed = _rows(refresh.refresh_all_reports(spark, base, window, store))
-    assert {name: len(store.commits(name)) for name in built} == built
+    assert {name: len(store.versions(name)) for name in built} == built
     again = _rows(refresh.refresh_all_reports(spark, base, window, store))
     assert resumed == again
     # A complete refresh is not resumed: the next call builds every report anew.
-    assert all(len(store.commits(name)) == 2 for name in (*built, "fail_rate", "overall_performance"))
+    assert all(len(store.versions(name)) == 2 for name in (*built, "fail_rate", "overall_performance"))
     assert [r[0] for r in resumed] == sorted(["session_level", "contact_performance", "csat_attributes",
                                               "fail_rate", "overall_performance"])
     for report, rows, lo, hi in resumed:
@@ -54,6 +54,15 @@ def test_refresh_all_reports_resumes_after_a_stop(spark, store, monkeypatch):
         assert lo is None or window.start <= lo <= hi <= window.end
 
 
+def test_expired_reports_keep_only_their_current_rows(spark, store):
+    window = DateWindow("2024-09-01", "2024-10-15")
+    got = _rows(refresh.expire_replaced_reports(spark, data_dir("sf0.001"), window, store))
+    assert [r[0] for r in got] == sorted(refresh.REPORTS)
+    assert all(current == stored for _, current, stored in got) and sum(r[1] for r in got) > 0
+    assert all(len(store.versions(r)) == 1 and store.expire(r) == [] for r in refresh.REPORTS)
+    assert store.read("fail_rate").count() == failures.fail_rate_frame(spark, data_dir("sf0.001"), window).count()
+
+
 def test_fail_rate_daily_upsert_replaces_only_recent_days(spark, store):
     base = data_dir("sf0.001")
     base_window = DateWindow("2024-07-01", "2024-09-30")

@@ -1,6 +1,7 @@
-"""The report store publishes atomically and resolves partition ownership."""
+"""The report store replaces tables atomically, or single partitions of them."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -20,21 +21,38 @@ def _content(df):
 def test_replace_drops_dates_outside_the_new_run(spark):
     store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.publish("t", _rows(spark, [1, 2, 3], "old"), partition_col="day")
-    commit = store.publish("t", _rows(spark, [2, 3], "new"), partition_col="day", with_stats=True)
+    version = store.publish("t", _rows(spark, [2, 3], "new"), partition_col="day")
     assert _content(store.read("t")) == [(2, "new"), (3, "new")]
-    assert (commit.rows, commit.min_value, commit.max_value) == (2, "2024-07-02", "2024-07-03")
     assert store.read("t").columns == ["day", "tag", "n"]
-    assert _content(store.read_run(commit)) == [(2, "new"), (3, "new")]
+    assert _content(store.read_run(version)) == [(2, "new"), (3, "new")]
 
 
-def test_partition_runs_replace_only_what_they_own(spark):
+def test_only_the_given_partitions_are_replaced(spark):
     store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.publish("t", _rows(spark, [1, 2, 3], "base"), partition_col="day")
-    store.publish("t", _rows(spark, [4], "daily"), partition_col="day", mode="partitions",
-                  owned=["2024-07-03", "2024-07-04"])
-    assert _content(store.read("t")) == [(1, "base"), (2, "base"), (4, "daily")]
-    store.publish("t", _rows(spark, [1], "again"), partition_col="day", mode="partitions", owned=["2024-07-01"])
+    store.replace_partitions("t", _rows(spark, [4], "daily"), ["2024-07-04", "2024-07-05"])
+    assert len(store.versions("t")) == 1  # in place
+    store.replace_partitions("t", _rows(spark, [1], "again"), ["2024-07-01", "2024-07-03"])  # the third has no rows left
     assert _content(store.read("t")) == [(1, "again"), (2, "base"), (4, "daily")]
+    both = store.read("t").where("n = 2").unionByName(_rows(spark, [2], "more"))
+    store.replace_partitions("t", both, ["2024-07-02"])  # made from the rows that it replaces
+    assert _content(store.read("t")) == [(1, "again"), (2, "base"), (2, "more"), (4, "daily")]
+
+
+def test_expiry_deletes_only_replaced_versions_of_this_process(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="store-")
+    store = ReportStore(spark, root)
+    earlier = store.publish("t", _rows(spark, [1], "earlier"), partition_col="day")
+    monkeypatch.setattr("carelens.sources.store._written", set())
+    for n in (2, 3, 4):
+        store.publish("t", _rows(spark, [n], "own"), partition_col="day")
+    store.publish("other", _rows(spark, [1], "other"))
+    open(f"{root}/t/notes.txt", "w").close()  # sorts behind all versions, like one that is being written
+    assert store.stored_rows("t") == 4
+    for _ in range(2):
+        assert store.expire("t") == [earlier.path]
+        assert _content(store.read("t")) == [(4, "own")] and store.stored_rows("t") == 2
+    assert os.path.exists(f"{root}/t/notes.txt") and store.read("other").count() == 1
 
 
 def test_failed_publish_leaves_previous_table_readable(spark):
@@ -44,22 +62,20 @@ def test_failed_publish_leaves_previous_table_readable(spark):
         "n", F.when(F.col("n") == 6, F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("n")))
     with pytest.raises(Exception):
         store.publish("t", broken, partition_col="day")
-    assert len(store.commits("t")) == 1
+    assert len(store.versions("t")) == 1
     assert _content(store.read("t")) == [(1, "good"), (2, "good")]
 
 
 def test_empty_result_is_an_empty_table(spark):
     store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.publish("t", _rows(spark, [1], "x").where("false"), partition_col="day", with_stats=True)
+    store.publish("t", _rows(spark, [1], "x").where("false"), partition_col="day")
     assert store.read("t").count() == 0
-    assert store.latest("t").rows == 0
 
 
 def test_null_partitions_outlive_a_partition_publish(spark):
     store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.publish("t", spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "n int, part string"), partition_col="part")
-    store.publish("t", spark.createDataFrame([(4, "a")], "n int, part string"), partition_col="part",
-                  mode="partitions", owned=["a"])
+    store.replace_partitions("t", spark.createDataFrame([(4, "a")], "n int, part string"), ["a"])
     assert sorted((r.n, r.part) for r in store.read("t").collect()) == [(2, None), (3, "b"), (4, "a")]
 
 
