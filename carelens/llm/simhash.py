@@ -181,6 +181,22 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
             .mapInPandas(links, "a long, b long"))
 
 
+def grouped(marked: DataFrame, max_bits: int) -> DataFrame:
+    """Rows ``doc_id, fingerprint, ...`` with their group's ``label`` and ``component_id``.
+
+    Fingerprints that can be reached over links of at most ``max_bits`` bits form
+    a group; ``component_id`` is its smallest ``doc_id``.
+    """
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    links = linked_fingerprints(distinct, max_bits).distinct().checkpoint()
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    groups = connected_components(nodes, links)
+    member = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
+    smallest = member.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    return marked.join(member.join(smallest, "label").drop("first_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
 
@@ -192,24 +208,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     """
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).select("doc.doc_id", "fingerprint").checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    links = linked_fingerprints(distinct, max_bits).distinct().checkpoint()
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    groups = connected_components(nodes, links)
-    member = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
-    smallest = member.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = member.join(smallest, "label").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return grouped(marked, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of every group of near-duplicates: the one with the smallest id.
 
     Rows with a null id take a hash of their text as id here, so they are kept
-    or dropped by the same rule.  Of rows that share an id, one stays.
+    or dropped by the same rule.  Texts of one id are documents of their own; in
+    one group the smallest hash of the text decides.  Of repeated rows one stays.
     """
-    named = packed(docs, doc_id=F.coalesce(docs["doc_id"], F.xxhash64(docs["text"])), text=docs["text"])
-    groups = near_duplicates(named, shingle, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return named.select("doc", "doc_id").join(kept, "doc_id").dropDuplicates(["doc_id"]).select("doc.*")
+    checkpoint_dir(docs.sparkSession)
+    digest = F.xxhash64(docs["text"])
+    named = packed(docs, doc_id=F.coalesce(docs["doc_id"], digest), digest=digest, text=docs["text"])
+    marked = fingerprints(named, shingle).select("doc.doc_id", "doc.digest", "fingerprint").checkpoint()
+    kept = grouped(marked, max_bits).groupBy("label").agg(F.min(F.struct("doc_id", "digest")).alias("kept"))
+    own = ["doc_id", "digest"]
+    return named.select("doc", *own).join(kept.select("kept.*"), own).dropDuplicates(own).select("doc.*")

@@ -36,7 +36,9 @@ def test_groups_match_all_pairs(docs, rows, empty):
     assert sorted((str(r["doc_id"]), r["fingerprint"] % (1 << 64), str(r["component_id"])) for r in got) == wanted
     kept = simhash.one_per_group(docs)
     assert kept.columns == docs.columns
-    assert kept.where("doc_id is not null").count() == len({v for v in first.values() if v is not None})
+    assert kept.count() == len(set(group))
+    texts = {(r[0], r[1]): g for r, g in zip(rows, group)}
+    assert len({texts[r["doc_id"], r["text"]] for r in kept.collect()}) == len(set(group))
     assert simhash.near_duplicates(empty).count() == 0
 
 
