@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from carelens.llm.text import packed
 
 SHINGLE = 5
-# One in eight of the 32-bit hashes is kept.
-BOUND = 1 << 29
+# One in two of the 32-bit hashes is kept.
+BOUND = 1 << 31
 # Word hashes that a worker remembers between texts.
 CACHE = 400_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
