@@ -41,8 +41,12 @@ def instant_epoch_second(instant: Column | str) -> Column:
 
 def wallclock_epoch_second(local: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00 of a zone-less wall-clock value."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _c(local))
-    return F.floor(micros / F.lit(_MICROS_PER_SECOND))
+    return F.floor(wallclock_micros(local) / F.lit(_MICROS_PER_SECOND))
+
+
+def wallclock_micros(local: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less wall-clock value."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _c(local))
 
 
 def utc_wallclock(instant: Column | str) -> Column:

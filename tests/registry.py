@@ -1,8 +1,8 @@
 """The library's queries by name, for the tests."""
 
 from carelens import streaming
-from carelens.plans import audits, blocks, contacts, csat, customers, failures, forecast, journeys, monitoring, orders
-from carelens.plans import overall, refresh, risk, sessions
+from carelens.plans import audits, blocks, causes, contacts, csat, customers, erasure, failures, forecast, journeys
+from carelens.plans import monitoring, orders, overall, refresh, risk, sessions, stretches
 
 QUERIES = {
     "session_level": sessions.session_level,
@@ -17,6 +17,11 @@ QUERIES = {
     "care_kpi_alerts": monitoring.care_kpi_alerts,
     "report_reconciliation": monitoring.report_reconciliation,
     "csat_by_queue": csat.csat_by_queue,
+    "contact_triggers": causes.contact_triggers,
+    "fail_rate_change_drivers": causes.fail_rate_change_drivers,
+    "open_contacts_peak": stretches.open_contacts_peak,
+    "partner_outages": stretches.partner_outages,
+    "erase_customers": erasure.erase_customers,
     "overall_orders": overall.overall_orders,
     "overall_sessions": overall.overall_sessions,
     "overall_csat": overall.overall_csat,
