@@ -26,12 +26,13 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.session import checkpoint_dir
@@ -45,8 +46,8 @@ NODES, SHARED = 1 << 13, 1 << 10
 COMMON_WORDS, COMMON_BYTES = 400_000, 64
 # Windows that a task shuffles at a time while it trains.
 PORTION = 8192
-# A task with fewer windows than this repeats them, up to four times a round.
-SEEN_PER_ROUND = 30_000
+# Windows that one model is trained on in a round, before the models' mean is taken.
+WINDOWS_PER_MODEL = 100_000
 END = b""
 # log10 of the number of pieces of three bytes.
 SPELLED = 3 * np.log10(256)
@@ -80,11 +81,13 @@ class Subwords:
     The id after the words stands for all pieces without one, seen ``others`` times.
     ``starts`` and ``once`` count, for that id and each piece, the words without an id
     that start with it, and those of them seen only once.
+
+    All of it is held in arrays; the dictionary of the words is made by the workers.
     """
 
     def __init__(self, words: list[bytes], counts: np.ndarray, code: np.ndarray, code_count: np.ndarray,
                  others: int = 0, starts: np.ndarray | None = None, once: np.ndarray | None = None):
-        self.place = {w: i for i, w in enumerate(words)}
+        self.text, self.ends = b"".join(words), np.cumsum([len(w) for w in words], dtype=np.int64)
         self.rare = n = int(np.count_nonzero(counts > 1))
         share = np.concatenate([counts[:n], [others + 1], code_count]).astype(float)
         first = np.array([w[0] if w else 0 for w in words[:n]], np.int64)
@@ -110,6 +113,12 @@ class Subwords:
         self.input[own] = np.arange(len(own))
         self.start = EMBEDDED + CLASSES
 
+    @cached_property
+    def place(self) -> dict[bytes, int]:
+        """Each common word's place."""
+        ends = self.ends.tolist()
+        return {self.text[a:b]: i for i, (a, b) in enumerate(zip([0, *ends], ends))}
+
     def _grow(self, words: list[bytes], code: np.ndarray, share: np.ndarray) -> None:
         """Cut each class into halves of about equal count, down to single subwords.
 
@@ -118,8 +127,7 @@ class Subwords:
         """
         pieces = [bytes((c & 0xFF, c >> 8 & 0xFF, c >> 16 & 0xFF)) for c in code.tolist()]
         spelling = [*words, b"", *pieces]
-        group = self.group.tolist()
-        order = np.array(sorted(range(len(share)), key=lambda i: (group[i], spelling[i])))
+        order = np.lexsort((np.array(spelling), self.group))
         self.leaf = np.empty(len(order), np.int32)
         self.leaf[order] = np.arange(len(order))
         mass = np.concatenate([[0], np.cumsum(share[order])])
@@ -189,6 +197,16 @@ class Subwords:
         return np.lib.stride_tricks.sliding_window_view(before, WINDOW)[::STEP][:n // STEP], targets.reshape(-1, STEP)
 
 
+def add_rows(out: np.ndarray, rows: np.ndarray, source: np.ndarray, chosen: np.ndarray, weight: np.ndarray) -> None:
+    """Add the ``chosen`` rows of ``source``, weighted, to the ``rows`` of ``out``, which may repeat."""
+    # Numbers of 16 bits sort fastest.
+    order = np.argsort(rows.astype(np.uint16) if len(out) <= 1 << 16 else rows, kind="stable")
+    rows, changes = rows[order], source[chosen[order]]
+    changes *= weight[order, None]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    out[rows[first]] += np.add.reduceat(changes, first, axis=0)
+
+
 @dataclass
 class Attention:
     """One causal attention head between an embedding, a softmax over classes and their trees."""
@@ -264,10 +282,8 @@ class Attention:
         if choices is not None and len(choices[0]):
             at, vector, _, side = choices
             d = (-side / (1 + np.exp(np.minimum(self.sides(h, choices), 80))) / max(1, used.sum())).astype(np.float32)
-            for rows, changes, out in ((at, self.nodes[vector], dh), (vector, h[at], nodes)):
-                changes *= d[:, None]
-                places = rows[:, None] * (2 * WIDTH) + np.arange(2 * WIDTH)
-                out += np.bincount(places.reshape(-1), changes.reshape(-1), out.size).reshape(out.shape)
+            add_rows(dh, at, self.nodes, vector, d)
+            add_rows(nodes, vector, h, at, d)
         dh = dh.reshape(len(x), STEP, 2 * WIDTH)
         d_last, dc = dh[:, :, :WIDTH].copy(), dh[:, :, WIDTH:]
         da = np.matmul(dc, x.transpose(0, 2, 1))
@@ -284,7 +300,7 @@ class Attention:
         return [embed, last.T @ dq.reshape(-1, WIDTH), near, h.T @ z, z.sum(axis=0), nodes]
 
     def trained(self, subwords: Subwords, portions: Iterable[tuple[np.ndarray, np.ndarray]], rate: float,
-                batch: int = 128) -> Attention:
+                batch: int = 64) -> Attention:
         """One run of Adam over portions of windows and the subword ids to predict, in their order."""
         parts = [p.astype(np.float32) for p in self.parts()]
         model, step = Attention(*parts), 0
@@ -352,55 +368,60 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
+def is_common(last: bytes, count: int) -> Column:
+    """Whether a counted word is one of the common ones, given the last of these and its count."""
+    n, word = F.col("count"), F.col("word")
+    return (F.length(word) <= COMMON_BYTES) & ((n > count) | ((n == count) & (word <= F.lit(last))))
+
+
 def subwords(counts: DataFrame) -> tuple[Subwords, np.ndarray]:
     """The subwords for a table of word counts, and the counts of the common words.
 
     Only as many words and pieces as have a place reach the driver.
     """
-    common = (counts.where((F.length("word") <= COMMON_BYTES) & (F.col("count") > 1))
-              .orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toPandas())
-    words, n_words = [bytes(w) for w in common["word"]], common["count"].to_numpy(np.int64)
-    whole = counts.sparkSession.sparkContext.broadcast(frozenset(words))
+    # Written first, as a limit on collected rows would send those of every task to the driver.
+    common = _saved(counts.where((F.length("word") <= COMMON_BYTES) & (F.col("count") > 1))
+                    .orderBy(F.desc("count"), "word").limit(COMMON_WORDS))
+    common = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    words, n_words = common["word"].to_pylist(), common["count"].to_numpy()
+    others = counts.where(~is_common(words[-1], int(n_words[-1]))) if words else counts
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spelled = [(w, n) for w, n in zip(batch["word"], batch["count"]) if w not in whole.value]
-            if spelled:
-                code, size = pieces_of([w for w, _ in spelled])
-                n = np.repeat([n for _, n in spelled], size)
+            if len(batch):
+                code, size = pieces_of(batch["word"].to_list())
+                n = np.repeat(batch["count"].to_numpy(), size)
                 first = code >> 24
                 yield pd.DataFrame({"code": code, "n": n, "starts": n * first, "once": (n == 1) * first}).groupby(
                     "code", as_index=False).sum()
 
     columns = ("n", "starts", "once")
-    sums = counts.mapInPandas(cut, "code int, n long, starts long, once long").groupBy("code").agg(
-        *(F.sum(c).alias(c) for c in columns))
+    sums = _saved(others.mapInPandas(cut, "code int, n long, starts long, once long").groupBy("code").agg(
+        *(F.sum(c).alias(c) for c in columns)))
     total = np.array(sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in columns)).first())
-    top = sums.orderBy(F.desc("n"), "code").limit(PIECES).toPandas()
-    n, starts, once = (top[c].to_numpy(np.int64) for c in columns)
-    others = total - [n.sum(), starts.sum(), once.sum()]
-    return Subwords(words, n_words, top["code"].to_numpy(np.int64), n, int(others[0]),
-                    np.append(others[1], starts), np.append(others[2], once)), n_words
+    top = _saved(sums.orderBy(F.desc("n"), "code").limit(PIECES)).toArrow().sort_by([("n", "descending"), ("code", "ascending")])
+    code, n, starts, once = (top[c].to_numpy().astype(np.int64) for c in ("code", *columns))
+    left = total - [n.sum(), starts.sum(), once.sum()]
+    return Subwords(words, n_words, code, n, int(left[0]), np.append(left[1], starts), np.append(left[2], once)), n_words
 
 
-def shuffled_windows(known: Subwords, texts: Iterable[np.ndarray], passes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of texts, given by their subword ids, and the ids to predict; mixed within portions, each passed over ``passes`` times."""
+def shuffled_windows(known: Subwords, texts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of texts, given by their subword ids, and the ids to predict; mixed within portions."""
     rng, made, size = np.random.default_rng(0), [], 0
 
-    def portion() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def portion() -> tuple[np.ndarray, np.ndarray]:
         inputs, ids = (np.concatenate([m[i] for m in made]) for i in (0, 1))
-        for _ in range(passes):
-            order = rng.permutation(len(inputs))
-            yield inputs[order], ids[order]
+        order = rng.permutation(len(inputs))
+        return inputs[order], ids[order]
 
     for ids in texts:
         made.append(known.windows(ids))
         size += len(made[-1][0])
         if size >= PORTION:
-            yield from portion()
+            yield portion()
             made, size = [], 0
     if made:
-        yield from portion()
+        yield portion()
 
 
 def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Attention:
@@ -408,22 +429,23 @@ def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Atten
 
     In each round every task starts from the same model and goes over its own
     documents; the next round starts from the mean of their results, which is
-    taken block by block in Spark.
+    taken block by block in Spark.  How many models there are and which documents
+    each of them sees depends on the documents alone.
     """
-    spark = docs.sparkSession
-
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = known.value
         for batch in batches:
             texts = ([*words_of(text), END] for text in batch["text"])
-            yield pd.DataFrame({"ids": [subwords.encode(words, subwords.places(words)).astype(np.int32) for words in texts]})
+            yield pd.DataFrame({"key": batch["key"], "ids": [
+                subwords.encode(words, subwords.places(words)).astype(np.int32) for words in texts]})
 
-    texts = _saved(docs.select("text").mapInPandas(encoded, "ids array<int>"))
+    texts = _saved(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInPandas(encoded, "key long, ids array<int>"))
     n = texts.agg(F.sum(F.ceil(F.size("ids") / STEP))).first()[0] or 0
-    shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // 4000))
+    models = -(-n // WINDOWS_PER_MODEL)
+    dealt = texts.repartition(models, "key").sortWithinPartitions("key") if n else texts
     model = Attention.new(known.value.frequency)
     for i in range(rounds if n else 0):
-        current, passes = model, min(4, -(-SEEN_PER_ROUND * shards // n))
+        current = model
 
         def fitted(batches: Iterator[pd.DataFrame], rate: float = 0.01 / (1 + i)) -> Iterator[pd.DataFrame]:
             batches = (batch for batch in batches if len(batch))
@@ -431,7 +453,7 @@ def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Atten
             if first is None:
                 return
             own = (ids for batch in chain([first], batches) for ids in batch["ids"])
-            new = current.trained(known.value, shuffled_windows(known.value, own, passes), rate)
+            new = current.trained(known.value, shuffled_windows(known.value, own), rate)
             flat = np.concatenate([p.reshape(-1) for p in new.parts()])
             blocks = np.array_split(flat, len(flat) // 1024)
             yield pd.DataFrame({"place": np.arange(len(blocks)), "value": blocks})
@@ -439,7 +461,7 @@ def train(docs: DataFrame, known: Broadcast[Subwords], rounds: int = 3) -> Atten
         def mean(rows: pd.DataFrame) -> pd.DataFrame:
             return pd.DataFrame({"place": rows["place"].iloc[:1], "value": [np.mean(np.stack(rows["value"]), axis=0)]})
 
-        means = (texts.repartition(shards).mapInPandas(fitted, "place int, value array<float>")
+        means = (dealt.mapInPandas(fitted, "place int, value array<float>")
                  .groupBy("place").applyInPandas(mean, "place int, value array<float>").toPandas())
         model = Attention.of(np.concatenate(means.sort_values("place")["value"].to_list()), model)
     return model

@@ -102,6 +102,19 @@ def test_every_document_trains_the_model(spark):
     assert len(set(own)) == 12 and np.all(np.abs(trained.embed - new.embed)[own].max(axis=1) > 0.01)
 
 
+def test_scores_do_not_depend_on_the_cluster_settings(spark, monkeypatch):
+    monkeypatch.setattr(lm, "WINDOWS_PER_MODEL", 100)
+    rng = random.Random(6)
+    # Invented words; with this few windows per model, several models are averaged.
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.8)) % 500}" for _ in range(60))) for i in range(120)]
+    df, usual, scores = spark.createDataFrame(rows, "doc_id long, text string"), spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions, spread in (("3", df.repartition(2)), (usual, df.repartition(7))):
+        monkeypatch.setattr(lm, "PORTION", 64)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        scores.append([r["score"] for r in lm.score(spread).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-3)
+
+
 def test_words_beyond_the_shared_ones_keep_their_counts(spark, monkeypatch):
     monkeypatch.setattr(lm, "COMMON_WORDS", 3)
     # Invented words: both of the last two start alike, only the first of them is in the texts to learn from.
