@@ -1,11 +1,11 @@
 """Lookup joins against dimension tables.
 
-A dimension is broadcast only after its size has been checked: the check counts
-at most ``max_rows + 1`` rows, so it stops early on a large table, and its
-result is remembered for a few minutes per session and plan, so a job that
-looks the same dimension up several times counts it once.  Beyond the bound
-the join is salted or stays shuffled; adaptive execution may still turn it
-into a broadcast when the runtime size allows it.
+A dimension is broadcast only after its size has been checked, in rows and in
+bytes.  The check looks at ``max_rows + 1`` rows at most, so it stops early on a
+large table, and its result is remembered for a few minutes per session and plan,
+so a job that looks the same dimension up several times measures it once.  Beyond
+the bounds the join is salted or stays shuffled; adaptive execution may still turn
+it into a broadcast when the runtime size allows it.
 """
 
 from __future__ import annotations
@@ -13,53 +13,63 @@ from __future__ import annotations
 import threading
 import time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 SIZE_CHECK_TTL_SECONDS = 600.0
-_size_checks: dict[tuple, tuple[float, int]] = {}
+_size_checks: dict[tuple, tuple[float, bool]] = {}
 _size_lock = threading.Lock()
 
 
-def bounded_row_count(df: DataFrame, max_rows: int) -> int:
-    """``min(rows of df, max_rows + 1)``, remembered per session and plan for a few minutes."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and, written as JSON, ``max_bytes`` bytes.
+
+    The answer is remembered per session and plan for a few minutes.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows, max_bytes)
     now = time.monotonic()
     with _size_lock:
         hit = _size_checks.get(key)
     if hit is not None and now - hit[0] < SIZE_CHECK_TTL_SECONDS:
         return hit[1]
-    n = df.limit(max_rows + 1).count()
+    size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    fits = size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
     with _size_lock:
-        _size_checks[key] = (now, n)
-    return n
+        _size_checks[key] = (now, fits)
+    return fits
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if bounded_row_count(df, max_rows) <= max_rows else df
+    """``df`` with a broadcast hint when it is small enough for one."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-DEFAULT_SALT_REPLICAS = 8
+def salt_copies(spark: SparkSession) -> int:
+    """Over how many tasks a hot key is spread: a tenth of the shuffle partitions, from 8 to 64."""
+    return max(8, min(64, int(spark.conf.get("spark.sql.shuffle.partitions")) // 10))
 
 
 def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list | str, how: str = "left",
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_by: str | None = None,
                 left_key: str | Column | None = None, dim_key: str | None = None,
-                replicas: int = DEFAULT_SALT_REPLICAS) -> DataFrame:
+                replicas: int | None = None) -> DataFrame:
     """Join ``left`` to a dimension, broadcasting the dimension if it is small.
 
     Beyond the broadcast bound, and when ``salt_by``, ``left_key`` and
     ``dim_key`` are given, the join is salted so that a hot key (one partner
-    holding a tenth of all orders) is spread over ``replicas`` tasks: each
+    holding a tenth of all orders) is spread over ``replicas`` tasks
+    (default: :func:`salt_copies`): each
     dimension row is copied once per salt value, and each left row, salted by
     a hash of ``salt_by``, meets exactly one copy.  Results equal the plain join.
     """
-    if bounded_row_count(dim, max_broadcast_rows) <= max_broadcast_rows:
+    if fits_broadcast(dim, max_broadcast_rows):
         return left.join(F.broadcast(dim), on, how)
     if salt_by is None or left_key is None or dim_key is None:
         return left.join(dim, on, how)
+    replicas = replicas or salt_copies(left.sparkSession)
     lk = F.col(left_key) if isinstance(left_key, str) else left_key
     salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(replicas)).cast("int"))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))

@@ -26,12 +26,13 @@ def customer_contacts(contacts: DataFrame, window: DateWindow) -> DataFrame:
 
 
 # ---------------------------------------------------------------- building blocks
-def latest_agent_metrics(agent_metrics: DataFrame, window: DateWindow) -> DataFrame:
-    """Per contact, its latest customer-service agent row in the padded window."""
+def latest_agent_metrics(agent_metrics: DataFrame, window: DateWindow,
+                         measures: list[str] = AGENT_MEASURES) -> DataFrame:
+    """Per contact, ``measures`` of its latest customer-service agent row in the padded window."""
     a = agent_metrics.where((F.col("service") == F.lit(rules.CUSTOMER))
                             & window.padded().contains("created_date_Mvd"))
-    return latest_per_key(a, ["contact_id"], ["created_at_Mvd"], AGENT_MEASURES).select(
-        "contact_id", "created_at_Mvd", *AGENT_MEASURES)
+    return latest_per_key(a, ["contact_id"], ["created_at_Mvd"], measures).select(
+        "contact_id", "created_at_Mvd", *measures)
 
 
 def latest_agent_metric_per_contact(spark: SparkSession, base_dir: str,
@@ -198,7 +199,9 @@ def agent_kpis_daily(spark: SparkSession, base_dir: str, window: DateWindow = RE
     """Daily SLA, transfer and agent-assist indicators from each contact's latest agent row."""
     t = Tables(spark, base_dir)
     c = customer_contacts(t.read("contacts"), window)
-    a = latest_agent_metrics(t.read("agent_metrics"), window).withColumnRenamed("contact_id", "agent_contact_id")
+    # The comments are long and not needed here, so they are not shuffled.
+    a = latest_agent_metrics(t.read("agent_metrics"), window, AGENT_MEASURES[:-1]).withColumnRenamed(
+        "contact_id", "agent_contact_id")
     df = c.join(a, F.col("contact_id") == F.col("agent_contact_id"), "left").withColumn(
         "country_name", country_from_entity("global_entity_id"))
     counted = distinct_flag_counts(

@@ -28,8 +28,8 @@ def _key(node_type: str, col) -> F.Column:
     return F.when(col.isNotNull(), F.concat(F.lit(node_type + ":"), col))
 
 
-def journey_edges(t: Tables) -> DataFrame:
-    """Undirected edges between sessions, contacts and orders, NULL ends dropped."""
+def journey_links(t: Tables) -> DataFrame:
+    """Rows ``a, b``: which session, contact or order names which other one; either end may be NULL."""
     sessions = t.read("help_sessions")
     contacts = t.read("contacts")
     steps = t.read("navigation_steps")
@@ -42,29 +42,27 @@ def journey_edges(t: Tables) -> DataFrame:
         contacts.select(_key("contact", F.col("contact_id")).alias("a"),
                         _key("order", normalized_order_key("order_id")).alias("b")),
         steps.select(_key("session", F.col("session_id")).alias("a"),
-                     F.explode("contacts_created").alias("c"))
+                     F.explode_outer("contacts_created").alias("c"))
              .select("a", _key("contact", F.col("c.contact_id")).alias("b")),
         responses.select(_key("session", F.col("session_id")).alias("a"),
                          _key("order", normalized_order_key("order_id")).alias("b")),
     ]
-    edges = reduce(lambda x, y: x.unionByName(y), pairs).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    return edges.distinct()
+    return reduce(lambda x, y: x.unionByName(y), pairs).distinct()
 
 
-def journey_nodes(t: Tables, edges: DataFrame) -> DataFrame:
-    """Every session and contact, plus every node an edge names."""
-    own = t.read("help_sessions").select(_key("session", F.col("session_id")).alias("node")).unionByName(
-        t.read("contacts").select(_key("contact", F.col("contact_id")).alias("node")))
-    named = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
-    return own.unionByName(named).where(F.col("node").isNotNull()).distinct()
+def journey_nodes(links: DataFrame) -> DataFrame:
+    """Every id that any row names, also where the other end is NULL."""
+    nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
+    return nodes.where(F.col("node").isNotNull()).distinct()
 
 
 def issue_journey_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per session, contact or order node with its journey and the journey's size."""
     checkpoint_dir(spark)
     t = Tables(spark, base_dir)
-    edges = journey_edges(t).checkpoint()
-    labels = connected_components(journey_nodes(t, edges), edges)
+    links = journey_links(t).checkpoint()
+    edges = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    labels = connected_components(journey_nodes(links), edges)
     sizes = labels.groupBy(F.col("label").alias("journey_id")).agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, labels["label"] == sizes["journey_id"])
             .select(F.col("node").alias("node_key"),

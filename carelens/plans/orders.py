@@ -105,19 +105,17 @@ def daily_fail_rate_by_country(spark: SparkSession, base_dir: str,
 def fail_rate_by_period(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:
     """Fail rate per country by ISO week and by calendar month.
 
-    Both period types come from one scan: each order row is emitted once per
-    period type, and one aggregation counts both.
+    An order lives on one day, so its periods' counts are sums of daily counts, and
+    order rows are shuffled once.
     """
-    o = local_orders(Tables(spark, base_dir).read("order_facts"), window)
-    day = local_date("registered_at")
+    daily = daily_fail_rate_by_country(spark, base_dir, window)
     periods = F.array(
-        F.struct(F.lit("week").alias("period_type"), iso_week_start(day).alias("period_start")),
-        F.struct(F.lit("month").alias("period_type"), month_start(day).alias("period_start")))
-    df = (o.select(F.explode(periods).alias("p"), F.col("country.country_code").alias("country_name"),
-                   "order_id", "order_status")
-          .select("p.period_type", "p.period_start", "country_name", "order_id", "order_status"))
-    return _fail_rate(df, ["period_type", "period_start", "country_name"]).select(
-        "period_type", "period_start", "country_name", "orders", "rejected", "fail_rate")
+        F.struct(F.lit("week").alias("period_type"), iso_week_start(F.col("order_date")).alias("period_start")),
+        F.struct(F.lit("month").alias("period_type"), month_start(F.col("order_date")).alias("period_start")))
+    return (daily.select(F.inline(periods), "country_name", "orders", "rejected")
+            .groupBy("period_type", "period_start", "country_name")
+            .agg(F.sum("orders").alias("orders"), F.sum("rejected").alias("rejected"))
+            .withColumn("fail_rate", F.try_divide("rejected", "orders")))
 
 
 def darkstore_order_share(spark: SparkSession, base_dir: str, window: DateWindow = REPORT_WINDOW) -> DataFrame:

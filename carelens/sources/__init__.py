@@ -3,5 +3,6 @@
 from carelens.sources.schemas import SCHEMAS
 from carelens.sources.tables import Tables
 from carelens.sources.store import ReportStore
+from carelens.sources.state import BatchedState
 
-__all__ = ["SCHEMAS", "Tables", "ReportStore"]
+__all__ = ["SCHEMAS", "Tables", "ReportStore", "BatchedState"]

@@ -95,6 +95,10 @@ class ReportStore:
     def exists(self, table: str) -> bool:
         return self.latest(table) is not None
 
+    def partition_values(self, version: Version) -> set[str]:
+        """The partition values that a version has folders for, as text."""
+        return {name.partition("=")[2] for name in self._names(version.path) if "=" in name}
+
     # -- write -----------------------------------------------------------
     def _write(self, df: DataFrame, path: str, partition_col: str | None, sort_cols: Sequence[str], **options: str) -> None:
         """Write rows gathered by partition value and sorted by the cluster columns within each task.
@@ -139,8 +143,7 @@ class ReportStore:
         col, values = current.partition_col, set(map(str, values))
         rows = df.select(*current.schema.names).checkpoint()
         filled = {r[0] for r in rows.select(F.col(col).cast("string")).distinct().collect()}
-        stored = {name.partition("=")[2] for name in self._names(current.path)}
-        if (values & stored) - filled:
+        if (values & self.partition_values(current)) - filled:
             others = self.read_run(current).where(F.col(col).isNull() | ~F.col(col).cast("string").isin(*values))
             return self.publish(table, others.unionByName(rows), col, sort_cols, current.tag)
         self._write(rows, current.path, col, sort_cols, partitionOverwriteMode="dynamic")

@@ -9,7 +9,7 @@ from carelens.functions import rules
 from carelens.functions.keys import parse_order_id
 from carelens.functions.text import country_from_entity
 from carelens.functions.time import local_date, utc_hour
-from carelens.sources import ReportStore, Tables
+from carelens.sources import BatchedState, ReportStore, Tables
 from carelens.streaming.runner import StreamHome, batch_tag, once_per_batch, run_until_drained
 
 
@@ -100,60 +100,32 @@ def failure_stream_counts(spark: SparkSession, base_dir: str, max_files_per_trig
 
 
 # ---------------------------------------------------------------- latest notification per order
-NOTIFICATION_BUCKETS = 16
-
-
-def _bucket(col: str = "order_id_num"):
-    return F.pmod(F.xxhash64(col), F.lit(NOTIFICATION_BUCKETS)).cast("int")
-
-
-def _merge_notifications(store: ReportStore, table: str):
-    """Upsert the per-order state with one micro-batch of new commands.
-
-    Commands were de-duplicated by the stream, so per order the counts add
-    up and the latest notification is the maximum of the old and new one.
-    Only the hash buckets the batch touches are read and rewritten.  Each bucket
-    remembers its last batch, so a batch that is replayed after a failure is
-    added only to the buckets that it had not reached.
-    """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select("order_id_num", F.col("timestamp").alias("last_timestamp"), "customer_issue",
-                                F.lit(1).cast("long").alias("notifications"), _bucket().alias("bucket"))
-
-        def merged(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("order_id_num", "bucket").agg(
-                F.max(F.struct("last_timestamp", "customer_issue")).alias("last"),
-                F.sum("notifications").alias("notifications")).select(
-                "order_id_num", "last.last_timestamp", "last.customer_issue", "notifications", "bucket",
-                F.lit(batch_id).cast("long").alias("batch"))
-
-        if not store.exists(table):
-            store.publish(table, merged(incoming), partition_col="bucket")
-            return
-        current = store.read(table)
-        reached = [r.bucket for r in current.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect() if r.bucket not in reached]
-        if touched:
-            both = current.drop("batch").unionByName(incoming).where(F.col("bucket").isin(*touched))
-            store.replace_partitions(table, merged(both), touched)
-    return once_per_batch(store, table, apply)
+def _latest_notification(rows: DataFrame) -> DataFrame:
+    """Per order, the latest notification and the number of all."""
+    return rows.groupBy("order_id_num").agg(
+        F.max(F.struct("last_timestamp", "customer_issue")).alias("last"),
+        F.sum("notifications").alias("notifications")).select(
+        "order_id_num", "last.last_timestamp", "last.customer_issue", "notifications")
 
 
 def notification_stream_latest(spark: SparkSession, base_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Per order, the latest customer notification and the number of distinct commands.
 
-    The per-order state lives in a bucketed table that each micro-batch
-    upserts; the stream's own state only remembers command ids already seen.
+    Each micro-batch is added to the stored per-order state under its batch id, so
+    a batch that is replayed after a failure counts once.  The stream's own state
+    only remembers command ids already seen.
     """
     home = StreamHome.for_job(spark, base_dir, "notification_stream_latest")
+    state = BatchedState(home.store, "notification_stream_latest", _latest_notification)
     n = (Tables(spark, base_dir).stream("delivery_notifications", max_files_per_trigger)
-         .select("command_id", parse_order_id("content.order_id").alias("order_id_num"), "timestamp",
-                 F.col("content.customer_notification_type").alias("customer_issue"))
+         .select("command_id", parse_order_id("content.order_id").alias("order_id_num"),
+                 F.col("timestamp").alias("last_timestamp"),
+                 F.col("content.customer_notification_type").alias("customer_issue"),
+                 F.lit(1).cast("long").alias("notifications"))
          .where(F.col("order_id_num").isNotNull())
          .dropDuplicates(["command_id"]))
     writer = (n.writeStream.outputMode("append").option("checkpointLocation", home.checkpoint)
-              .foreachBatch(_merge_notifications(home.store, "notification_stream_latest")))
+              .foreachBatch(state.add))
     run_until_drained(writer)
-    return home.store.read("notification_stream_latest").select(
-        "order_id_num", "last_timestamp", "customer_issue", "notifications")
+    return state.read()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.session import checkpoint_dir
 from carelens.sources import ReportStore
 
-STATE_LAYOUT_VERSION = "v2"
+STATE_LAYOUT_VERSION = "v3"
 
 
 @dataclass(frozen=True)

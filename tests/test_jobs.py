@@ -106,10 +106,10 @@ def test_failure_state_merge_is_independent_of_batch_order(spark):
     backward = ReportStore(spark, tempfile.mkdtemp(prefix="merge-"))
     for order, s in ((months, forward), (list(reversed(months)), backward)):
         for m in order:
-            merge_failure_state(spark, f.where(F.trunc("registered_date", "month") == F.lit(m)), s)
-    merge_failure_state(spark, f.limit(50), forward)  # exact repeats change nothing
-    a = forward.read("failure_state").select(*STATE_COLUMNS)
-    b = backward.read("failure_state").select(*STATE_COLUMNS)
+            merge_failure_state(f.where(F.trunc("registered_date", "month") == F.lit(m)), s)
+    merge_failure_state(f.limit(50), forward)  # exact repeats change nothing
+    a = refresh.failure_state(forward).read()
+    b = refresh.failure_state(backward).read()
     assert {r.order_id_num: (r.rejected_at, r.registered_date) for r in a.collect()} == \
         {r.order_id_num: (r.rejected_at, r.registered_date) for r in b.collect()}
 
@@ -137,6 +137,9 @@ def _union_find_components(base):
         return x
 
     def union(a, b):
+        for node in (a, b):
+            if node is not None:
+                find(node)
         if a is None or b is None:
             return
         ra, rb = find(a), find(b)
@@ -158,12 +161,11 @@ def _union_find_components(base):
         find(cid(c))
         union(cid(c), order_key(o))
     for s, created in zip(col("navigation_steps", "session_id"), col("navigation_steps", "contacts_created")):
+        union(sid(s), None)
         for item in created or []:
-            if item is not None and item.get("contact_id") is not None:
-                union(sid(s), cid(item["contact_id"]))
+            union(sid(s), cid(item and item.get("contact_id")))
     for s, o in zip(col("csat_responses", "session_id"), col("csat_responses", "order_id")):
-        if s is not None and o is not None:
-            union(sid(s), order_key(o))
+        union(sid(s), order_key(o))
     return {node: find(node) for node in list(parent)}
 
 
