@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.llm.hot_keys import join_counted
 from carelens.llm.text import packed, settled, word_count
 from carelens.session import checkpoint_dir
 
@@ -96,7 +97,8 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``own, first, last``: line runs of ``min_words`` words or more that have an earlier copy.
 
     Documents are in the order of their ids, null first.  Per run only the first
-    copy is looked up, by an aggregation that combines on the map side.
+    copy is looked up, by an aggregation that combines on the map side, and the
+    copies of a very common run are compared with it where they are.
     """
     levels = suffix_ranks(docs, min_words)
     depth = len(levels)
@@ -130,7 +132,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
                        (F.col("last") - F.col("first")).alias("length")).checkpoint()
     name = ["length", "start", "end"]
     earliest = runs.groupBy(*name).agg(F.min(F.struct("own", "first")).alias("kept"), F.count(F.lit(1)).alias("copies"))
-    return (runs.join(earliest.where(F.col("copies") > 1).select(*name, "kept"), name)
+    return (join_counted(runs, earliest.where(F.col("copies") > 1).checkpoint(), name)
             .where(F.struct("own", "first") != F.col("kept")).select("own", "first", "last"))
 
 
