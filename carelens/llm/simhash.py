@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm.hot_keys import join_counted
 from carelens.llm.text import packed
 from carelens.operators.components import connected_components
 from carelens.session import checkpoint_dir
@@ -187,14 +188,18 @@ def grouped(marked: DataFrame, max_bits: int) -> DataFrame:
     Fingerprints that can be reached over links of at most ``max_bits`` bits form
     a group; ``component_id`` is its smallest ``doc_id``.
     """
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
     links = linked_fingerprints(distinct, max_bits).distinct().checkpoint()
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     groups = connected_components(nodes, links)
     member = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
-    smallest = member.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return marked.join(member.join(smallest, "label").drop("first_id"), "fingerprint")
+        "fingerprint", "first_id", F.col("copies").alias("n"), F.coalesce("label", "fingerprint").alias("label")).checkpoint()
+    smallest = member.groupBy("label").agg(
+        F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    named = join_counted(member, smallest, ["label"]).select(
+        "fingerprint", "label", "component_id", F.col("n").alias("copies")).checkpoint()
+    return join_counted(marked, named, ["fingerprint"])
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
