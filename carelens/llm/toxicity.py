@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from carelens.llm.text import packed
 from carelens.session import checkpoint_dir
 
-# Bounds of the fit: labelled documents it looks at, and features it keeps.
-SAMPLE_ROWS, FEATURES = 20_000, 2_000
+# About how many labelled documents the model is fitted on.
+SAMPLE_ROWS = 20_000
 LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256))
 
 
@@ -75,7 +75,7 @@ def fit_ordinal(rows: list[Counter], grades: np.ndarray, l2: float = 1e-5, steps
                         x[len(names)] + np.concatenate(([0.0], np.cumsum(gaps))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, features: int = FEATURES) -> OrdinalModel | None:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel | None:
     """Fit on about ``sample_rows`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Toxic documents are graded
@@ -104,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, feat
     both = (F.col("bad") + F.col("good")) / (total[0] + total[1])
     spread = F.sqrt(both * (1 - both) * (1 / total[0] + 1 / total[1]))
     telling = (seen.where((F.col("bad") + F.col("good") >= 3) & (both < 1)).withColumn("z", (p - q) / spread)
-               .where(F.abs("z") > 5).orderBy(F.abs("z").desc(), "word").limit(features).collect())
+               .where(F.abs("z") > 5).collect())
     sign = {r["word"]: r["z"] > 0 for r in telling}
 
     @F.pandas_udf("array<string>")
