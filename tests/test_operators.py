@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from carelens.operators import (
     broadcast_if_small, distinct_flag_counts, earliest_per_key, latest_per_key, top_k_per_group, union_padded,
 )
+from carelens.operators import joins
 from carelens.operators.components import connected_components
 
 
@@ -124,3 +125,13 @@ def test_components_settle_in_few_rounds_or_raise(spark):
     assert {r.label for r in connected_components(nodes, edges, max_rounds=12).collect()} == {0}
     with pytest.raises(RuntimeError):
         connected_components(nodes, edges, max_rounds=3)
+
+
+def test_portions_bound_the_rows_of_a_task_through_a_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
+    left = joins.in_portions(spark.range(20_000), "id")
+    right = spark.range(0, 20_000, 2).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    joined = left.join(right.hint("merge"), "id", "left")
+    per_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[1] == 20_000
+    assert per_task[0] < 3000
