@@ -56,18 +56,37 @@ def journey_nodes(links: DataFrame) -> DataFrame:
     return nodes.where(F.col("node").isNotNull()).distinct()
 
 
+def numbered(nodes: DataFrame) -> DataFrame:
+    """``node, id``: each node with a number; numbers are in the order of the nodes."""
+    checkpoint_dir(nodes.sparkSession)
+    return nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
+
+
+def journeys_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, journey_id, component_size``: the smallest node of each node's component, and the component's size.
+
+    The components are found on numbers, so that the ids' texts are shuffled a
+    few times only and not in every round.
+    """
+    names = numbered(nodes)
+    pairs = (edges.join(names.select(F.col("node").alias("a"), F.col("id").alias("from")), "a").select("from", "b")
+             .join(names.select(F.col("node").alias("b"), F.col("id").alias("to")), "b")
+             .select(F.col("from").alias("a"), F.col("to").alias("b")).checkpoint())
+    labels = connected_components(names.select(F.col("id").alias("node")), pairs).withColumnsRenamed({"node": "id"})
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    journeys = sizes.join(names.select(F.col("id").alias("label"), F.col("node").alias("journey_id")), "label")
+    return labels.join(journeys, "label").join(names, "id").select("node", "journey_id", "component_size")
+
+
 def issue_journey_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per session, contact or order node with its journey and the journey's size."""
     checkpoint_dir(spark)
     t = Tables(spark, base_dir)
     links = journey_links(t).checkpoint()
     edges = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    labels = connected_components(journey_nodes(links), edges)
-    sizes = labels.groupBy(F.col("label").alias("journey_id")).agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, labels["label"] == sizes["journey_id"])
-            .select(F.col("node").alias("node_key"),
-                    F.split(F.col("node"), ":", 2)[0].alias("node_type"),
-                    "journey_id", "component_size"))
+    return journeys_of(journey_nodes(links), edges).select(
+        F.col("node").alias("node_key"), F.split(F.col("node"), ":", 2)[0].alias("node_type"),
+        "journey_id", "component_size")
 
 
 def chained_contacts(contacts: DataFrame, max_gap_days: int = CHAIN_GAP_DAYS) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens.functions import rules
+from carelens.operators.components import connected_components
 from carelens.plans import contacts, failures, journeys, refresh, risk, sessions
 from carelens.plans.refresh import STATE_COLUMNS, merge_failure_state
 from carelens.sources import ReportStore, Tables
@@ -169,6 +170,21 @@ def _union_find_components(base):
     return {node: find(node) for node in list(parent)}
 
 
+def test_journeys_shuffle_numbers_instead_of_ids_in_each_round(spark, monkeypatch):
+    seen = []
+
+    def components(nodes, edges):
+        seen.extend([*nodes.dtypes, *edges.dtypes])
+        return connected_components(nodes, edges)
+
+    monkeypatch.setattr(journeys, "connected_components", components)
+    nodes = spark.createDataFrame([("b",), ("a",), ("d",), ("c",)], "node string")
+    edges = spark.createDataFrame([("d", "b"), ("c", "d")], "a string, b string")
+    got = {tuple(r) for r in journeys.journeys_of(nodes, edges).collect()}
+    assert got == {("a", "a", 1), ("b", "b", 3), ("c", "b", 3), ("d", "b", 3)}
+    assert {kind for _, kind in seen} == {"bigint"}
+
+
 def test_issue_journeys_match_union_find(spark):
     base = data_dir("sf0.001")
     got = {r.node_key: (r.journey_id, r.component_size, r.node_type)
