@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelens.functions import rules
 from carelens.functions.text import country_from_entity
 from carelens.functions.time import utc_date
+from carelens.operators import in_portions
 from carelens.sources import Tables
 from carelens.window import REPORT_WINDOW, DateWindow
 
@@ -70,8 +71,9 @@ def build_partner_outages(orders: DataFrame, partners: DataFrame, least: int = L
     # Copies of an order share its partner and day, so they can be dropped after the shuffle that the windows need.
     placed = (orders.select(F.col("restaurant.id").alias("partner_id"), day.alias("day"), F.col("registered_at_utc").alias("at"),
                             "order_id", F.coalesce(F.col("order_status") == F.lit(rules.REJECTED), F.lit(False)).alias("is_rejected"))
-              .where(F.col("partner_id").isNotNull()).repartition("partner_id", "day")
-              .dropDuplicates(["partner_id", "day", "order_id"]))
+              .where(F.col("partner_id").isNotNull()))
+    rows = orders.count()
+    placed = in_portions(placed, "partner_id", "day", rows=rows).dropDuplicates(["partner_id", "day", "order_id"])
     in_day = Window.partitionBy("partner_id", "day")
     rejected = F.col("is_rejected")
     stretches = (placed.withColumn("stretch", F.count_if(~rejected).over(in_day.orderBy("at", "order_id")))
@@ -83,7 +85,7 @@ def build_partner_outages(orders: DataFrame, partners: DataFrame, least: int = L
                  .withColumn("is_edge", (F.col("stretch") == F.min("stretch").over(in_day))
                              | (F.col("stretch") == F.max("stretch").over(in_day))))
     over_days = Window.partitionBy("partner_id").orderBy("day", "stretch")
-    edges = (stretches.where("is_edge")
+    edges = (in_portions(stretches.where("is_edge"), "partner_id", rows=rows)
              .withColumn("back_at", F.coalesce("back_at", F.lead("head_at").over(over_days)))
              .withColumn("run", F.count("head_at").over(over_days))
              .groupBy("partner_id", "run").agg(
