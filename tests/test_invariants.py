@@ -1,10 +1,13 @@
 """Invariants of the reports and checks on their physical plans."""
 
+import re
+
 import pytest
 
+from carelens.operators import joins
 from carelens.plans import contacts, csat, failures, overall, sessions
 from carelens.sources import Tables
-from carelens.window import FAIL_RATE_WINDOW, REPORT_WINDOW
+from carelens.window import FAIL_RATE_WINDOW, REPORT_WINDOW, DateWindow
 from tests.conftest import data_dir
 
 
@@ -74,3 +77,15 @@ def test_report_window_prunes_the_order_scan(spark):
     plan = _plan(sessions.session_level_frame(spark, data_dir("sf0.01")))
     lo = REPORT_WINDOW.padded().start.isoformat()
     assert f"GreaterThanOrEqual(registered_date,{lo})" in plan
+
+
+def test_period_totals_count_their_orders_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    orders = spark.range(500).union(spark.range(500)).selectExpr(
+        "id as order_id", "date'2024-07-02' as registered_date", "timestamp_ntz'2024-07-02 10:00:00' as registered_at",
+        "struct('CL' as country_code, 'Chile' as country_name_en) as country")
+    totals = failures.build_period_order_totals(orders, DateWindow("2024-07-02", "2024-07-02"))
+    assert [r.o_day for r in totals.collect()] == [500]
+    # One shuffle of the orders, into a hundred portions of ten rows.
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*order_id#[^)]*)\)", _plan(totals).split("Initial Plan")[-1])
+    assert [s.split(", ")[1:] for s in shuffles] == [["100"]]
