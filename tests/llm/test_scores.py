@@ -53,6 +53,22 @@ def test_gradient_matches_differences():
             assert grad[at] == pytest.approx((up - down) / 0.02, abs=2e-3)
 
 
+def test_training_steps_match_their_formulas():
+    rng = np.random.default_rng(3)
+    rows, changes = rng.integers(0, 5, 400), rng.normal(size=(400, 4)).astype(np.float32)
+    out = np.ones((6, 4), np.float32)
+    lm.add_rows(out, rows, changes)
+    assert out == pytest.approx(np.array([1 + changes[rows == i].sum(axis=0) for i in range(6)]), abs=1e-4)
+    part, moment, square = (rng.random((3, 2)).astype(np.float32) for _ in range(3))
+    p, m, s = (x.astype(float) for x in (part, moment, square))
+    for step in (1, 2, 3):
+        g = rng.normal(size=(3, 2)).astype(np.float32)
+        m, s = 0.9 * m + 0.1 * g, 0.99 * s + 0.01 * g.astype(float) ** 2
+        p -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+        lm.adam(part, moment, square, g, 0.01, step)
+    assert part == pytest.approx(p, abs=1e-5) and moment == pytest.approx(m, abs=1e-5)
+
+
 def test_every_subword_is_scored_once_and_later_ones_do_not_matter():
     words = [b"the", b"string", b"of", b"words", b"\xc3\xa9t\xc3\xa9"]
     code, _ = lm.pieces_of(words[3:])
